@@ -380,7 +380,7 @@ def delay_class_counts(arrivals: DataFrame) -> DataFrame:
 
 
 def _with_previous_delay(rows: DataFrame) -> DataFrame:
-    in_trip = Window.partitionBy("trip_id").orderBy("stop_sequence", "arrival_id")
+    in_trip = Window.partitionBy("trip_id").orderBy(F.col("stop_sequence").asc_nulls_last(), F.col("arrival_id"))
     prev = F.lag("delay_seconds").over(in_trip)
     return rows.withColumn("prev_stop_delay", prev).withColumn(
         "delay_change", F.col("delay_seconds") - F.col("prev_stop_delay")
@@ -403,7 +403,7 @@ def trip_delay_propagation(arrivals: DataFrame, trips: int = 5, min_delayed: int
     chosen = per_trip.select("trip_id").orderBy("trip_id").limit(trips)
     rows = arrivals.join(F.broadcast(chosen), "trip_id", "left_semi")
     out = _with_previous_delay(rows)
-    return out.orderBy("trip_id", "stop_sequence", "arrival_id").select(
+    return out.orderBy("trip_id", F.col("stop_sequence").asc_nulls_last(), "arrival_id").select(
         "trip_id", "stop_sequence", "stop_id", "delay_seconds", "prev_stop_delay", "delay_change"
     )
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators import reports
+from headway.operators import recent, reports
 from headway.plans import tables
 
 
@@ -108,3 +108,23 @@ def worst_stops_at_hour(spark: SparkSession, root: str, hour: int | None = 8, li
 def worst_stops_every_hour(spark: SparkSession, root: str) -> DataFrame:
     """The ten worst stops for every hour of day."""
     return reports.worst_stops_every_hour(tables.arrivals(spark, root), tables.stops(spark, root))
+
+
+def recent_arrivals_by_route(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The newest five arrivals of every route."""
+    return recent.recent_arrivals(tables.arrivals(spark, root), "route_id", n)
+
+
+def recent_arrivals_by_stop(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The newest five arrivals at every stop."""
+    return recent.recent_arrivals(tables.arrivals(spark, root), "stop_id", n)
+
+
+def recent_arrivals_by_trip(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The newest five arrivals of every trip."""
+    return recent.recent_arrivals(tables.arrivals(spark, root), "trip_id", n)
+
+
+def recent_delayed_arrivals(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
+    """The 1000 newest delayed arrivals of the network."""
+    return recent.recent_delayed_arrivals(tables.arrivals(spark, root), n)
