@@ -11,28 +11,24 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from headway.functions.text import WHITESPACE_CLASS, strip_ws
+from headway.functions.text import WHITESPACE_CLASS, sql_literal, strip_sql
 
 # One part of a clock time: optional surrounding white space, optional sign, digits.
 _PART = rf"^{WHITESPACE_CLASS}*[+-]?[0-9]+{WHITESPACE_CLASS}*$"
 
 
-def _part(parts: Column, i: int) -> Column:
-    p = F.get(parts, i)
-    return F.when(p.rlike(_PART), strip_ws(p).try_cast("int"))
+def _part_sql(col: str, i: int) -> str:
+    p = f"get(split({strip_sql(col)}, ':'), {i})"
+    return f"CASE WHEN rlike({p}, {sql_literal(_PART)}) THEN try_cast({strip_sql(p)} AS INT) END"
 
 
-def clock_offset_seconds(col: Column) -> Column:
-    """Seconds after the start of the service day, or NULL when the text does
-    not parse: fewer than three ``:``-separated parts or a non-integer among the
-    first three.  Further parts are ignored."""
-    parts = F.split(strip_ws(col), ":")
-    h, m, s = _part(parts, 0), _part(parts, 1), _part(parts, 2)
-    total = h.cast("bigint") * 3600 + m.cast("bigint") * 60 + s.cast("bigint")
-    return F.when(F.size(parts) >= 3, total)
+def clock_offset_sql(col: str) -> str:
+    """SQL text: seconds after the start of the service day, or NULL when the
+    text does not parse (fewer than three ``:``-separated parts or a
+    non-integer among the first three; further parts are ignored)."""
+    h, m, s = (_part_sql(col, i) for i in (0, 1, 2))
+    total = f"(CAST({h} AS BIGINT) * 3600 + CAST({m} AS BIGINT) * 60 + CAST({s} AS BIGINT))"
+    return f"CASE WHEN size(split({strip_sql(col)}, ':')) >= 3 THEN {total} END"
 
 
 def service_day_start(service_date: dt.date | str) -> int:
@@ -43,7 +39,6 @@ def service_day_start(service_date: dt.date | str) -> int:
     return int(midnight.timestamp())
 
 
-def clock_timestamp(col: Column, service_date: dt.date | str) -> Column:
-    """The clock time on the service date as a timestamp (NULL when it does not parse)."""
-    offset = clock_offset_seconds(col)
-    return F.timestamp_seconds(F.lit(service_day_start(service_date)) + offset)
+def clock_timestamp_sql(col: str, service_date: dt.date | str) -> str:
+    """SQL text: the clock time on the service date as a timestamp (NULL when it does not parse)."""
+    return f"timestamp_seconds({service_day_start(service_date)} + {clock_offset_sql(col)})"

@@ -5,6 +5,10 @@ standard deviations) can be rebuilt exactly from eight additive measures.  The
 hourly rollups store them; reports either aggregate them from arrival rows or
 combine stored rollup rows, and then share one formatting step.  Averages are
 always sum / count of the combined measures, never an average of averages.
+
+All eight are declarative aggregates, so Spark computes them partially on every
+task before the shuffle: a key holding a large share of the rows still costs one
+row per task in the exchange.
 """
 
 from __future__ import annotations
@@ -37,36 +41,33 @@ def measure_columns(wide_squares: bool = False) -> list[Column]:
     ``wide_squares`` sums the squares as ``decimal(38,0)``, for whole-period
     figures over very many rows; hourly buckets fit in a bigint.
     """
-    d = F.col("delay_seconds")
-    square = d.cast("bigint") * d.cast("bigint")
+    square = "CAST(delay_seconds AS BIGINT) * CAST(delay_seconds AS BIGINT)"
     if wide_squares:
-        square = square.cast("decimal(38,0)")
+        square = f"CAST({square} AS DECIMAL(38,0))"
     return [
-        F.count(F.lit(1)).alias("arrivals"),
-        F.count(d).alias("delay_count"),
-        F.count_if(F.col("is_delayed")).alias("delayed_count"),
-        F.count_if(d <= ON_TIME_SECONDS).alias("on_time_count"),
-        F.sum(d.cast("bigint")).alias("delay_sum"),
-        F.sum(square).alias("delay_sumsq"),
-        F.min(d).alias("delay_min"),
-        F.max(d).alias("delay_max"),
+        F.expr("count(1) AS arrivals"),
+        F.expr("count(delay_seconds) AS delay_count"),
+        F.expr("count_if(is_delayed) AS delayed_count"),
+        F.expr(f"count_if(delay_seconds <= {ON_TIME_SECONDS}) AS on_time_count"),
+        F.expr("sum(CAST(delay_seconds AS BIGINT)) AS delay_sum"),
+        F.expr(f"sum({square}) AS delay_sumsq"),
+        F.expr("min(delay_seconds) AS delay_min"),
+        F.expr("max(delay_seconds) AS delay_max"),
     ]
 
 
 def combine_columns(wide_squares: bool = True) -> list[Column]:
     """Aggregate expressions combining stored measure rows into coarser ones."""
-    sumsq = F.col("delay_sumsq")
-    if wide_squares:
-        sumsq = sumsq.cast("decimal(38,0)")
+    sumsq = "CAST(delay_sumsq AS DECIMAL(38,0))" if wide_squares else "delay_sumsq"
     return [
-        F.sum("arrivals").alias("arrivals"),
-        F.sum("delay_count").alias("delay_count"),
-        F.sum("delayed_count").alias("delayed_count"),
-        F.sum("on_time_count").alias("on_time_count"),
-        F.sum("delay_sum").alias("delay_sum"),
-        F.sum(sumsq).alias("delay_sumsq"),
-        F.min("delay_min").alias("delay_min"),
-        F.max("delay_max").alias("delay_max"),
+        F.expr("sum(arrivals) AS arrivals"),
+        F.expr("sum(delay_count) AS delay_count"),
+        F.expr("sum(delayed_count) AS delayed_count"),
+        F.expr("sum(on_time_count) AS on_time_count"),
+        F.expr("sum(delay_sum) AS delay_sum"),
+        F.expr(f"sum({sumsq}) AS delay_sumsq"),
+        F.expr("min(delay_min) AS delay_min"),
+        F.expr("max(delay_max) AS delay_max"),
     ]
 
 
@@ -82,12 +83,15 @@ def combine_by(rollup: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return rollup.agg(*combine_columns())
 
 
-def sample_stddev(count: Column, total: Column, sumsq: Column) -> Column:
-    """Sample standard deviation from exact sums; NULL when count < 2."""
-    n = count.cast("decimal(38,0)")
-    s = total.cast("decimal(38,0)")
-    q = sumsq.cast("decimal(38,0)")
-    num = n * q - s * s
-    den = n * (n - F.lit(1))
-    var = F.greatest(num.cast("double"), F.lit(0.0)) / den.cast("double")
-    return F.when(count >= 2, F.sqrt(var))
+def sample_stddev_sql(count: str = "delay_count", total: str = "delay_sum", sumsq: str = "delay_sumsq") -> str:
+    """SQL text: sample standard deviation from exact sums; NULL when count < 2."""
+    n = f"CAST({count} AS DECIMAL(38,0))"
+    s = f"CAST({total} AS DECIMAL(38,0))"
+    q = f"CAST({sumsq} AS DECIMAL(38,0))"
+    var = f"greatest(CAST({n} * {q} - {s} * {s} AS DOUBLE), 0.0) / CAST({n} * ({n} - 1) AS DOUBLE)"
+    return f"(CASE WHEN {count} >= 2 THEN sqrt({var}) END)"
+
+
+def sample_stddev() -> Column:
+    """Sample standard deviation of the delays from the measure columns."""
+    return F.expr(sample_stddev_sql())

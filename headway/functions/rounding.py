@@ -5,10 +5,12 @@ double (``round(sum / count, 1)``) disagrees with exact decimal arithmetic on a
 few values per thousand, so every ratio is rounded from its integer numerator and
 denominator instead::
 
-    round(n / d, k) = sign(n) * floor((2 * |n| * 10^k + d) / (2 * d)) / 10^k
+    round(n / d, k) = sign(n) * ((2 * |n| * 10^k + d) div (2 * d)) / 10^k
 
-All arithmetic runs in ``decimal(38,0)`` so large sums cannot overflow, and the
-floor division is done as ``(a - a mod b) / b``, which is exact.
+The arithmetic runs in ``decimal(38,0)`` so large sums cannot overflow, and
+``div`` is exact integer division.  The helpers take and build SQL expression
+text: one parsed expression is far cheaper to hand to the JVM than a tree of
+Python Column calls, and Catalyst sees the same expression either way.
 """
 
 from __future__ import annotations
@@ -16,37 +18,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WIDE = "decimal(38,0)"
-
-
-def _as_wide(value: Column | int) -> Column:
-    if isinstance(value, Column):
-        return value.cast(_WIDE)
-    return F.lit(value).cast(_WIDE)
 
+def rounded_quotient_sql(num: str, den: str, places: int = 0) -> str:
+    """SQL text: ``num / den`` rounded half away from zero to ``places``
+    decimals, as a bigint count of ``10^-places`` units.  NULL when either side
+    is NULL or the denominator is zero; the denominator must not be negative."""
+    scale = 10**places
+    n = f"CAST(({num}) AS DECIMAL(38,0))"
+    d = f"CAST(({den}) AS DECIMAL(38,0))"
+    return f"(CASE WHEN {n} < 0 THEN -1 ELSE 1 END * ((abs({n}) * {2 * scale} + {d}) div (nullif({d}, 0) * 2)))"
 
-def rounded_quotient(num: Column, den: Column | int, places: int = 0) -> Column:
-    """``num / den`` rounded half away from zero to ``places`` decimals, as an
-    exact ``decimal(38,0)`` count of ``10^-places`` units.
 
-    NULL when either side is NULL or the denominator is zero.  The denominator
-    must not be negative (counts never are).
-    """
-    n = _as_wide(num)
-    d = F.nullif(_as_wide(den), F.lit(0).cast(_WIDE))
-    scale = 10**places
-    a = F.abs(n) * F.lit(2 * scale).cast(_WIDE) + d
-    b = d * F.lit(2).cast(_WIDE)
-    q = ((a - F.pmod(a, b)) / b).cast(_WIDE)
-    return F.when(n < 0, -q).otherwise(q)
+def round_ratio_sql(num: str, den: str, places: int) -> str:
+    """SQL text: ``num / den`` rounded half away from zero to ``places`` decimals, as a double."""
+    return f"(CAST({rounded_quotient_sql(num, den, places)} AS DOUBLE) / {float(10**places)})"
 
 
-def round_ratio(num: Column, den: Column | int, places: int) -> Column:
-    """``num / den`` rounded half away from zero to ``places`` decimals, as a double."""
-    q = rounded_quotient(num, den, places)
-    return (q.cast("double") / F.lit(float(10**places))).alias("round_ratio")
+def round_ratio(num: str, den: str, places: int) -> Column:
+    """``num / den`` (SQL expressions) rounded half away from zero to ``places`` decimals, as a double."""
+    return F.expr(round_ratio_sql(num, den, places))
 
 
-def round_ratio_long(num: Column, den: Column | int) -> Column:
-    """``num / den`` rounded half away from zero to an integer, as a bigint."""
-    return rounded_quotient(num, den, 0).cast("bigint")
+def round_ratio_long(num: str, den: str) -> Column:
+    """``num / den`` (SQL expressions) rounded half away from zero to an integer, as a bigint."""
+    return F.expr(f"CAST({rounded_quotient_sql(num, den, 0)} AS BIGINT)")

@@ -1,8 +1,9 @@
-"""Column expressions for cleaning feed text.
+"""SQL expressions for cleaning feed text.
 
 Feed values arrive exactly as typed in the CSV: padded with spaces, tabs or
 no-break spaces, with signs, decimals and stray words in numeric fields.  These
-helpers validate and convert them with built-in JVM expressions only.
+helpers validate and convert them with built-in JVM expressions only, built as
+SQL text over a column name.
 """
 
 from __future__ import annotations
@@ -29,40 +30,50 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DIGITS_TEXT = r"^[0-9]+$"
 
 
-def strip_ws(col: Column) -> Column:
+def sql_literal(pattern: str) -> str:
+    """A SQL string literal holding ``pattern`` exactly (backslashes and quotes escaped)."""
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def strip_sql(col: str) -> str:
+    """SQL text: ``col`` without leading and trailing white space."""
+    return f"regexp_replace({col}, {sql_literal(_TRIM_PATTERN)}, '')"
+
+
+def strip_ws(col: str) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(col, _TRIM_PATTERN, "")
+    return F.expr(strip_sql(col))
+
 
+def is_integer_sql(col: str) -> str:
+    """SQL text: the trimmed value is an integer text that fits an int."""
+    t = strip_sql(col)
+    return f"coalesce(rlike({t}, {sql_literal(INTEGER_TEXT)}) AND try_cast({t} AS INT) IS NOT NULL, false)"
 
-def is_integer_text(col: Column) -> Column:
-    """True when the trimmed text is an integer that fits in an int."""
-    t = strip_ws(col)
-    return F.coalesce(t.rlike(INTEGER_TEXT) & t.try_cast("int").isNotNull(), F.lit(False))
 
+def to_int_sql(col: str) -> str:
+    """SQL text: the trimmed integer text as an int (NULL when it is not one)."""
+    t = strip_sql(col)
+    return f"CASE WHEN rlike({t}, {sql_literal(INTEGER_TEXT)}) THEN try_cast({t} AS INT) END"
 
-def to_int(col: Column) -> Column:
-    """The trimmed integer text as an int (NULL when it is not one)."""
-    t = strip_ws(col)
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
 
+def coordinate_ok_sql(col: str) -> str:
+    """SQL text: NULL, empty, or a decimal number with absolute value below 10000."""
+    t = strip_sql(col)
+    number = f"rlike({t}, {sql_literal(DECIMAL_TEXT)}) AND abs(try_cast({t} AS DECIMAL(38,24))) < 10000"
+    return f"({col} IS NULL OR {col} = '' OR coalesce({number}, false))"
 
-def parse_coordinate(col: Column) -> tuple[Column, Column]:
-    """Validate and convert a coordinate text.
 
-    Returns ``(ok, value)``: NULL and ``''`` are valid and give a NULL value;
-    otherwise the trimmed text must be a decimal number with absolute value
-    below 10000, rounded half away from zero to 6 places as ``decimal(10,6)``.
-    """
-    t = strip_ws(col)
-    wide = t.try_cast("decimal(38,24)")
-    number_ok = t.rlike(DECIMAL_TEXT) & wide.isNotNull() & (F.abs(wide) < F.lit(10000))
-    empty = col.isNull() | (col == F.lit(""))
-    ok = F.coalesce(empty | number_ok, F.lit(False))
-    value = F.when(~empty & number_ok, F.round(wide, 6).cast("decimal(10,6)"))
-    return ok, value
+def coordinate_sql(col: str) -> str:
+    """SQL text: the coordinate rounded half away from zero to ``decimal(10,6)``; NULL when empty."""
+    t = strip_sql(col)
+    return (
+        f"CASE WHEN {col} IS NULL OR {col} = '' THEN NULL "
+        f"ELSE CAST(round(try_cast({t} AS DECIMAL(38,24)), 6) AS DECIMAL(10,6)) END"
+    )
 
 
-def sequence_number(col: Column) -> Column:
-    """A stop sequence: the number when the trimmed text is only ASCII digits, else 0."""
-    t = strip_ws(col)
-    return F.coalesce(F.when(t.rlike(DIGITS_TEXT), t.try_cast("int")), F.lit(0))
+def sequence_sql(col: str) -> str:
+    """SQL text: a stop sequence, the number when the trimmed text is only ASCII digits, else 0."""
+    t = strip_sql(col)
+    return f"coalesce(CASE WHEN rlike({t}, {sql_literal(DIGITS_TEXT)}) THEN try_cast({t} AS INT) END, 0)"

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from headway.functions.delay import classify_delay as delay_class_of
 from headway.functions.delay import health_label, health_score
-from headway.functions.measures import measures_by, sample_stddev
+from headway.functions.measures import measures_by, sample_stddev_sql
 from headway.functions.rounding import round_ratio, round_ratio_long
 
 SEVERITY_LABELS = {
@@ -48,16 +48,16 @@ def hour_bucket(ts: Column) -> Column:
     return F.date_trunc("hour", ts)
 
 
-def _mean0(m: str = "") -> Column:
-    return round_ratio_long(F.col(f"{m}delay_sum"), F.col(f"{m}delay_count"))
+def _mean0() -> Column:
+    return round_ratio_long("delay_sum", "delay_count")
 
 
 def _mean_minutes(places: int) -> Column:
-    return round_ratio(F.col("delay_sum"), F.col("delay_count") * F.lit(60), places)
+    return round_ratio("delay_sum", "delay_count * 60", places)
 
 
 def _pct(count_col: str, total_col: str = "arrivals") -> Column:
-    return round_ratio(F.col(count_col) * F.lit(100), F.col(total_col), 1)
+    return round_ratio(f"{count_col} * 100", total_col, 1)
 
 
 # ---------------------------------------------------------------- per route
@@ -150,9 +150,7 @@ def system_summary_from_measures(
     """
     stats = system.select(
         _mean0().alias("m"),
-        F.round(sample_stddev(F.col("delay_count"), F.col("delay_sum"), F.col("delay_sumsq")), 0)
-        .cast("bigint")
-        .alias("s"),
+        F.expr(f"CAST(round({sample_stddev_sql()}, 0) AS BIGINT) AS s"),
     )
     m = stats.select("m").scalar()
     upper = stats.select(F.col("m") + F.col("s")).scalar()
@@ -192,7 +190,7 @@ def route_health_from_measures(per_route: DataFrame, routes: DataFrame) -> DataF
     unrounded inputs; the label reads the rounded score.
     """
     joined = per_route.where(F.col("arrivals") > 0).join(routes, "route_id")
-    score = health_score(F.col("arrivals"), F.col("delay_count"), F.col("delay_sum"), F.col("delayed_count"))
+    score = health_score()
     shaped = joined.select(
         "route_id",
         "route_short_name",
@@ -201,10 +199,10 @@ def route_health_from_measures(per_route: DataFrame, routes: DataFrame) -> DataF
         "delayed_count",
         _pct("on_time_count").alias("on_time_pct"),
         _mean_minutes(2).alias("avg_delay_mins"),
-        round_ratio(F.col("delay_max"), F.lit(60), 2).alias("max_delay_mins"),
+        round_ratio("delay_max", "60", 2).alias("max_delay_mins"),
         score.alias("health_score"),
     )
-    return shaped.withColumn("health_label", health_label(F.col("health_score")))
+    return shaped.withColumn("health_label", health_label())
 
 
 def route_health_report(arrivals: DataFrame, routes: DataFrame, route_id: str | None = None) -> DataFrame:
@@ -320,7 +318,7 @@ def hourly_pattern_from_measures(per_hour: DataFrame) -> DataFrame:
         "delayed_count",
         _pct("delayed_count").alias("delay_pct"),
         _mean0().alias("avg_delay_secs"),
-        round_ratio(F.col("delay_max"), F.lit(60), 1).alias("max_delay_mins"),
+        round_ratio("delay_max", "60", 1).alias("max_delay_mins"),
     ).orderBy("hour_bucket")
 
 
@@ -338,7 +336,7 @@ def cumulative_delay_from_measures(per_hour: DataFrame) -> DataFrame:
     totals = per_hour.select(
         "hour_bucket",
         "arrivals",
-        round_ratio_long(F.col("delay_sum"), F.lit(60)).alias("total_delay_mins"),
+        round_ratio_long("delay_sum", "60").alias("total_delay_mins"),
     )
     running = Window.orderBy("hour_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return totals.withColumn("cumulative_delay_mins", F.sum("total_delay_mins").over(running)).orderBy("hour_bucket")
@@ -370,12 +368,12 @@ def delay_summary(arrivals: DataFrame) -> DataFrame:
 
 def classify_delay(arrivals: DataFrame) -> DataFrame:
     """Every arrival with its delay severity class."""
-    return arrivals.select("arrival_id", "delay_seconds", delay_class_of(F.col("delay_seconds")).alias("delay_class"))
+    return arrivals.select("arrival_id", "delay_seconds", delay_class_of("delay_seconds").alias("delay_class"))
 
 
 def delay_class_counts(arrivals: DataFrame) -> DataFrame:
     """Row count per delay severity class that occurs."""
-    classes = arrivals.select(delay_class_of(F.col("delay_seconds")).alias("delay_class"))
+    classes = arrivals.select(delay_class_of("delay_seconds").alias("delay_class"))
     return classes.groupBy("delay_class").agg(F.count(F.lit(1)).alias("arrivals")).orderBy("delay_class")
 
 

@@ -64,8 +64,8 @@ def _stats(rollup: DataFrame, key: str) -> DataFrame:
         "arrivals",
         "delayed_count",
         "on_time_count",
-        round_ratio_long(F.col("delay_sum"), F.col("delay_count")).alias("avg_delay_secs"),
-        sample_stddev(F.col("delay_count"), F.col("delay_sum"), F.col("delay_sumsq")).alias("stddev_delay_secs"),
+        round_ratio_long("delay_sum", "delay_count").alias("avg_delay_secs"),
+        sample_stddev().alias("stddev_delay_secs"),
         "delay_min",
         "delay_max",
     )
@@ -89,7 +89,7 @@ def _daily(rollup: DataFrame, keys: list[str]) -> DataFrame:
         "arrivals",
         "delayed_count",
         "on_time_count",
-        round_ratio_long(F.col("delay_sum"), F.col("delay_count")).alias("avg_delay_secs"),
+        round_ratio_long("delay_sum", "delay_count").alias("avg_delay_secs"),
         "delay_min",
         "delay_max",
     ).orderBy("day", *keys)

@@ -100,7 +100,7 @@ def arrival_ids(line_no: Column, service_date: dt.date | str) -> Column:
 
 def impute_delays(calls: DataFrame, seed: int = SEED) -> DataFrame:
     """``line_no`` and a synthetic ``delay_seconds`` for every call, repeatable for the seed."""
-    return calls.select("line_no", synthetic_delay(seed, F.col("line_no")).alias("delay_seconds"))
+    return calls.select("line_no", synthetic_delay(seed, "line_no").alias("delay_seconds"))
 
 
 def build_arrivals(
@@ -109,7 +109,7 @@ def build_arrivals(
     """Arrival rows from resolved calls: the given ``delay`` column (default: the
     synthetic draw), ``actual_time`` = scheduled + delay, ``is_delayed`` = delay
     above 300 seconds, and a unique ``arrival_id``.  Nothing is de-duplicated."""
-    d = delay if delay is not None else synthetic_delay(seed, F.col("line_no"))
+    d = delay if delay is not None else synthetic_delay(seed, "line_no")
     with_delay = calls.withColumn("delay_seconds", d.cast("int"))
     out = with_delay.select(
         arrival_ids(F.col("line_no"), service_date).alias("arrival_id"),

@@ -13,12 +13,10 @@ that the same rules feed the typed tables, the load counts and the quarantine.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.functions.text import is_integer_text, parse_coordinate, strip_ws, to_int
+from headway.functions.text import coordinate_ok_sql, coordinate_sql, is_integer_sql, strip_sql, to_int_sql
 
 MISSING_FIELD = "missing field"
 BAD_INTEGER = "bad integer"
@@ -33,85 +31,77 @@ DAY_COLUMNS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday
 CALENDAR_COLUMNS = ("service_id", *DAY_COLUMNS, "start_date", "end_date")
 
 
-def _any_null(names) -> Column:
-    return reduce(lambda a, b: a | b, [F.col(n).isNull() for n in names])
+def _any_null(names) -> str:
+    return " OR ".join(f"{n} IS NULL" for n in names)
 
 
-def _all(conds) -> Column:
-    return reduce(lambda a, b: a & b, conds)
+def _trimmed(names) -> list[str]:
+    return [f"{strip_sql(n)} AS {n}" for n in names]
 
 
 def validate_routes(feed: DataFrame) -> DataFrame:
     """Every routes line: ``line_no``, trimmed fields, integer ``route_type``, ``reason``."""
-    reason = F.when(_any_null(ROUTE_COLUMNS), F.lit(MISSING_FIELD)).when(
-        ~is_integer_text(F.col("route_type")), F.lit(BAD_INTEGER)
+    reason = (
+        f"CASE WHEN {_any_null(ROUTE_COLUMNS)} THEN '{MISSING_FIELD}' "
+        f"WHEN NOT {is_integer_sql('route_type')} THEN '{BAD_INTEGER}' END AS reason"
     )
-    return feed.select(
+    return feed.selectExpr(
         "line_no",
-        strip_ws(F.col("route_id")).alias("route_id"),
-        strip_ws(F.col("agency_id")).alias("agency_id"),
-        strip_ws(F.col("route_short_name")).alias("route_short_name"),
-        strip_ws(F.col("route_long_name")).alias("route_long_name"),
-        to_int(F.col("route_type")).alias("route_type"),
-        reason.alias("reason"),
+        *_trimmed(("route_id", "agency_id", "route_short_name", "route_long_name")),
+        f"{to_int_sql('route_type')} AS route_type",
+        reason,
     )
 
 
 def validate_stops(feed: DataFrame) -> DataFrame:
     """Every stops line: ``line_no``, trimmed fields, ``decimal(10,6)`` coordinates, ``reason``."""
-    lat_ok, lat = parse_coordinate(F.col("stop_lat"))
-    lon_ok, lon = parse_coordinate(F.col("stop_lon"))
-    reason = F.when(_any_null(("stop_id", "stop_code", "stop_name", "zone_id")), F.lit(MISSING_FIELD)).when(
-        ~(lat_ok & lon_ok), F.lit(BAD_COORDINATE)
+    reason = (
+        f"CASE WHEN {_any_null(('stop_id', 'stop_code', 'stop_name', 'zone_id'))} THEN '{MISSING_FIELD}' "
+        f"WHEN NOT ({coordinate_ok_sql('stop_lat')} AND {coordinate_ok_sql('stop_lon')}) THEN '{BAD_COORDINATE}' END AS reason"
     )
-    return feed.select(
+    return feed.selectExpr(
         "line_no",
-        strip_ws(F.col("stop_id")).alias("stop_id"),
-        strip_ws(F.col("stop_code")).alias("stop_code"),
-        strip_ws(F.col("stop_name")).alias("stop_name"),
-        lat.alias("stop_lat"),
-        lon.alias("stop_lon"),
-        strip_ws(F.col("zone_id")).alias("zone_id"),
-        reason.alias("reason"),
+        *_trimmed(("stop_id", "stop_code", "stop_name")),
+        f"{coordinate_sql('stop_lat')} AS stop_lat",
+        f"{coordinate_sql('stop_lon')} AS stop_lon",
+        *_trimmed(("zone_id",)),
+        reason,
     )
 
 
 def validate_trips(feed: DataFrame) -> DataFrame:
     """Every trips line: ``line_no``, trimmed fields, ``reason``."""
-    reason = F.when(_any_null(TRIP_COLUMNS), F.lit(MISSING_FIELD))
-    return feed.select(
-        "line_no",
-        *[strip_ws(F.col(c)).alias(c) for c in TRIP_COLUMNS],
-        reason.alias("reason"),
-    )
+    reason = f"CASE WHEN {_any_null(TRIP_COLUMNS)} THEN '{MISSING_FIELD}' END AS reason"
+    return feed.selectExpr("line_no", *_trimmed(TRIP_COLUMNS), reason)
 
 
 def validate_calendar(feed: DataFrame) -> DataFrame:
     """Every calendar line: ``line_no``, trimmed id and dates, integer day flags, ``reason``."""
-    reason = F.when(_any_null(CALENDAR_COLUMNS), F.lit(MISSING_FIELD)).when(
-        ~_all([is_integer_text(F.col(d)) for d in DAY_COLUMNS]), F.lit(BAD_INTEGER)
+    flags_ok = " AND ".join(is_integer_sql(d) for d in DAY_COLUMNS)
+    reason = (
+        f"CASE WHEN {_any_null(CALENDAR_COLUMNS)} THEN '{MISSING_FIELD}' "
+        f"WHEN NOT ({flags_ok}) THEN '{BAD_INTEGER}' END AS reason"
     )
-    return feed.select(
+    return feed.selectExpr(
         "line_no",
-        strip_ws(F.col("service_id")).alias("service_id"),
-        *[to_int(F.col(d)).alias(d) for d in DAY_COLUMNS],
-        strip_ws(F.col("start_date")).alias("start_date"),
-        strip_ws(F.col("end_date")).alias("end_date"),
-        reason.alias("reason"),
+        *_trimmed(("service_id",)),
+        *[f"{to_int_sql(d)} AS {d}" for d in DAY_COLUMNS],
+        *_trimmed(("start_date", "end_date")),
+        reason,
     )
 
 
 def first_valid_per_key(validated: DataFrame, key: str, columns) -> DataFrame:
     """One row per key: the valid line with the smallest ``line_no``."""
     others = [c for c in columns if c != key]
-    winner = F.min_by(F.struct(*[F.col(c) for c in others]), F.col("line_no")).alias("_w")
-    picked = validated.where(F.col("reason").isNull()).groupBy(key).agg(winner)
-    return picked.select(*[F.col(key) if c == key else F.col(f"_w.{c}").alias(c) for c in columns])
+    winner = F.expr(f"min_by(struct({', '.join(others)}), line_no) AS _w")
+    picked = validated.where("reason IS NULL").groupBy(key).agg(winner)
+    return picked.selectExpr(*[key if c == key else f"_w.{c} AS {c}" for c in columns])
 
 
 def winning_lines(validated: DataFrame, key: str) -> DataFrame:
     """``(key, line_no)`` of the winning line per key."""
-    return validated.where(F.col("reason").isNull()).groupBy(key).agg(F.min("line_no").alias("line_no"))
+    return validated.where("reason IS NULL").groupBy(key).agg(F.expr("min(line_no) AS line_no"))
 
 
 def clean_routes(feed_routes: DataFrame) -> DataFrame:

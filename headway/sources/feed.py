@@ -71,21 +71,36 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored table under ``root`` by name."""
+def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """A stored table under ``root`` by name.  A known ``schema`` spares Spark
+    the job that infers it from the file footers."""
     prepare_session(spark)
-    return spark.read.parquet(table_path(root, name))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(root, name))
+
+
+def _single_file(path: str) -> bool:
+    local = path[len("file://") :] if path.startswith("file://") else path
+    return "://" not in local and os.path.isfile(local)
 
 
 def read_arrivals(spark: SparkSession, root: str, name: str = "bus_arrivals") -> DataFrame:
     """The arrivals fact table with its ten columns (a day-partition column, if
     stored, is dropped)."""
-    return read_table(spark, root, name).select(*ARRIVAL_COLUMNS)
+    known = ARRIVALS_SCHEMA if _single_file(table_path(root, name)) else None
+    return read_table(spark, root, name, known).select(*ARRIVAL_COLUMNS)
+
+
+def feed_schema(feed: str) -> T.StructType:
+    """The raw schema of a staged feed table: ``line_no`` and string fields."""
+    fields = [T.StructField("line_no", T.LongType())]
+    fields += [T.StructField(c, T.StringType()) for c in FEED_COLUMNS[feed]]
+    return T.StructType(fields)
 
 
 def read_feed_table(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """A staged feed table (``feed_<name>``): string columns plus ``line_no``."""
-    return read_table(spark, root, f"feed_{feed}")
+    return read_table(spark, root, f"feed_{feed}", feed_schema(feed))
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:

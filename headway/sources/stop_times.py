@@ -19,8 +19,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.functions.clock import clock_timestamp
-from headway.functions.text import sequence_number, strip_ws
+from headway.functions.clock import clock_timestamp_sql
+from headway.functions.text import sequence_sql, strip_sql
 from headway.sources.dimensions import MISSING_FIELD
 
 UNKNOWN_TRIP = "unknown trip"
@@ -35,17 +35,15 @@ def parse_stop_times(feed: DataFrame, service_date: dt.date | str) -> DataFrame:
     """Every stop_times line parsed on the service date, with ``missing`` (a
     required field is NULL) and NULL ``scheduled_time`` when the arrival time
     does not parse."""
-    missing = F.lit(False)
-    for c in REQUIRED:
-        missing = missing | F.col(c).isNull()
-    return feed.select(
+    missing = " OR ".join(f"{c} IS NULL" for c in REQUIRED)
+    return feed.selectExpr(
         "line_no",
-        strip_ws(F.col("trip_id")).alias("trip_id"),
-        strip_ws(F.col("stop_id")).alias("stop_id"),
-        sequence_number(F.col("stop_sequence")).alias("stop_sequence"),
-        clock_timestamp(F.col("arrival_time"), service_date).alias("scheduled_time"),
-        clock_timestamp(F.col("departure_time"), service_date).alias("departure_time"),
-        missing.alias("missing"),
+        f"{strip_sql('trip_id')} AS trip_id",
+        f"{strip_sql('stop_id')} AS stop_id",
+        f"{sequence_sql('stop_sequence')} AS stop_sequence",
+        f"{clock_timestamp_sql('arrival_time', service_date)} AS scheduled_time",
+        f"{clock_timestamp_sql('departure_time', service_date)} AS departure_time",
+        f"({missing}) AS missing",
     )
 
 
@@ -53,7 +51,7 @@ def normalize_stop_times(feed: DataFrame, service_date: dt.date | str) -> DataFr
     """Typed calls: lines with all required fields whose arrival time parses.
     Trips and stops are not checked; repeated lines all stay."""
     parsed = parse_stop_times(feed, service_date)
-    return parsed.where(~F.col("missing") & F.col("scheduled_time").isNotNull()).select(*CALL_COLUMNS)
+    return parsed.where("NOT missing AND scheduled_time IS NOT NULL").select(*CALL_COLUMNS)
 
 
 def resolve_stop_time_keys(calls: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:

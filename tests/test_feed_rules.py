@@ -158,7 +158,7 @@ def _half_away(n: int, d: int, places: int) -> Fraction:
 @given(st_.lists(st_.tuples(st_.integers(-10**12, 10**12), st_.integers(1, 10**6)), min_size=1, max_size=40))
 def test_exact_rounding_matches_fractions(spark, pairs):
     df = spark.createDataFrame(pairs, "n bigint, d bigint")
-    got = df.select("n", "d", round_ratio(F.col("n"), F.col("d"), 1).alias("r1"), round_ratio_long(F.col("n"), F.col("d")).alias("r0")).collect()
+    got = df.select("n", "d", round_ratio("n", "d", 1).alias("r1"), round_ratio_long("n", "d").alias("r0")).collect()
     for r in got:
         assert r.r1 == float(_half_away(r.n, r.d, 1))
         assert r.r0 == int(_half_away(r.n, r.d, 0))
@@ -166,5 +166,5 @@ def test_exact_rounding_matches_fractions(spark, pairs):
 
 def test_rounding_ties_and_zero_denominator(spark):
     df = spark.createDataFrame([(5, 10), (-5, 10), (15, 100), (-15, 100), (1, 0), (None, 3)], "n bigint, d bigint")
-    got = [(r.a, r.b) for r in df.select(round_ratio_long(F.col("n"), F.col("d")).alias("a"), round_ratio(F.col("n"), F.col("d"), 1).alias("b")).collect()]
+    got = [(r.a, r.b) for r in df.select(round_ratio_long("n", "d").alias("a"), round_ratio("n", "d", 1).alias("b")).collect()]
     assert got == [(1, 0.5), (-1, -0.5), (0, 0.2), (0, -0.2), (None, None), (None, None)]
