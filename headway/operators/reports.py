@@ -30,6 +30,7 @@ from headway.functions.delay import classify_delay as delay_class_of
 from headway.functions.delay import health_label, health_score
 from headway.functions.measures import measures_by, sample_stddev_sql
 from headway.functions.rounding import round_ratio, round_ratio_long
+from headway.operators import propagation
 
 SEVERITY_LABELS = {
     1: "Critical — worst 25%",
@@ -377,46 +378,17 @@ def delay_class_counts(arrivals: DataFrame) -> DataFrame:
     return classes.groupBy("delay_class").agg(F.count(F.lit(1)).alias("arrivals")).orderBy("delay_class")
 
 
-def _with_previous_delay(rows: DataFrame) -> DataFrame:
-    in_trip = Window.partitionBy("trip_id").orderBy(F.col("stop_sequence").asc_nulls_last(), F.col("arrival_id"))
-    prev = F.lag("delay_seconds").over(in_trip)
-    return rows.withColumn("prev_stop_delay", prev).withColumn(
-        "delay_change", F.col("delay_seconds") - F.col("prev_stop_delay")
-    )
-
-
 def trip_delay_propagation(arrivals: DataFrame, trips: int = 5, min_delayed: int = 3) -> DataFrame:
     """Stop-to-stop delay change for the ``trips`` smallest trip ids having more
-    than ``min_delayed`` delayed rows.
-
-    The qualifying ids come from a two-column aggregate and a top-k of
-    ``trips`` rows, so the semi-join side is proven small and is broadcast.
-    """
-    per_trip = (
-        arrivals.where(F.col("trip_id").isNotNull())
-        .groupBy("trip_id")
-        .agg(F.count_if(F.col("is_delayed")).alias("_delayed"))
-        .where(F.col("_delayed") > min_delayed)
-    )
-    chosen = per_trip.select("trip_id").orderBy("trip_id").limit(trips)
-    rows = arrivals.join(F.broadcast(chosen), "trip_id", "left_semi")
-    out = _with_previous_delay(rows)
+    than ``min_delayed`` delayed rows, in trip and stop order."""
+    out = propagation.propagation_first(arrivals, trips, min_delayed)
     return out.orderBy("trip_id", F.col("stop_sequence").asc_nulls_last(), "arrival_id").select(
         "trip_id", "stop_sequence", "stop_id", "delay_seconds", "prev_stop_delay", "delay_change"
     )
 
 
 def trip_delay_propagation_all(arrivals: DataFrame, min_delayed: int = 3) -> DataFrame:
-    """Stop-to-stop delay change for every trip with more than ``min_delayed`` delayed rows.
-
-    The qualifying count and the previous stop's delay are both windows over
-    the same trip partitioning, so the fact table is shuffled once.
-    """
-    in_trip = Window.partitionBy("trip_id")
-    rows = arrivals.where(F.col("trip_id").isNotNull()).withColumn(
-        "_delayed", F.count_if(F.col("is_delayed")).over(in_trip)
-    )
-    out = _with_previous_delay(rows).where(F.col("_delayed") > min_delayed)
-    return out.select(
-        "arrival_id", "trip_id", "stop_sequence", "stop_id", "delay_seconds", "prev_stop_delay", "delay_change"
-    )
+    """Stop-to-stop delay change for every trip with more than ``min_delayed``
+    delayed rows; very large trips are processed in chunks (see
+    :mod:`headway.operators.propagation`)."""
+    return propagation.propagation_all(arrivals, min_delayed)
