@@ -146,16 +146,17 @@ def system_summary_from_measures(
     standard deviation (both rounded to whole seconds), the ``limit`` worst.
 
     ``system`` is the one-row measure total over *all* arrivals.  Its two
-    figures enter the plan as scalar subqueries, evaluated once, rather than
-    through a join.
+    figures are computed first (one global aggregate, one row back) and enter
+    the report as constants, so the report needs no join against them.
     """
-    stats = system.select(
+    band = system.select(
         _mean0().alias("m"),
         F.expr(f"CAST(round({sample_stddev_sql()}, 0) AS BIGINT) AS s"),
-    )
-    m = stats.select("m").scalar()
-    upper = stats.select(F.col("m") + F.col("s")).scalar()
-    lower = stats.select(F.col("m") - F.col("s")).scalar()
+    ).first()
+    mean, sd = (band["m"], band["s"]) if band is not None else (None, None)
+    m = F.lit(mean).cast("bigint")
+    upper = F.lit(None if mean is None or sd is None else mean + sd).cast("bigint")
+    lower = F.lit(None if mean is None or sd is None else mean - sd).cast("bigint")
     joined = per_route.where(F.col("arrivals") > min_arrivals).join(routes, "route_id")
     shaped = joined.select(
         "route_id",

@@ -154,11 +154,19 @@ def load_arrivals(
     write_partitioned(build_arrivals(accepted, service_date, seed), path, mode="overwrite")
     stored = spark.read.parquet(path)
     lines = _scalar(feed, F.count(F.lit(1)))
+    if cap is None:
+        skipped = lines - F.col("total_arrivals")
+    else:
+        # Lines after the last kept call are neither loaded nor counted as skipped.
+        last = _scalar(accepted, F.max("line_no"))
+        rejected = checked.where(F.col("reason").isNotNull())
+        skipped = _scalar(rejected.where(F.col("line_no") < F.coalesce(last, F.lit(0))), F.count(F.lit(1)))
+        skipped = F.when(F.lit(cap) > F.col("total_arrivals"), _scalar(rejected, F.count(F.lit(1)))).otherwise(skipped)
     summary = delay_summary(stored)
     return summary.select(
         lines.alias("lines"),
         F.col("total_arrivals").alias("accepted"),
-        (lines - F.col("total_arrivals")).alias("skipped"),
+        skipped.alias("skipped"),
         "total_arrivals",
         "delayed",
         "avg_delay_secs",

@@ -109,3 +109,13 @@ def test_synthetic_delays_are_repeatable_and_seeded(spark, folder):
     above = sum(1 for r in a if r.delay_seconds > 1800) / n
     assert abs(below - 0.1488) <= 1.5 / math.sqrt(n) + 0.002
     assert abs(above - 0.05) <= 0.9 / math.sqrt(n) + 0.002
+
+
+def test_capped_load_counts_only_lines_before_the_cut(spark, folder):
+    out = run_folder(spark, "test-capped")
+    summary = ingest.load_arrivals(spark, folder, out, cap=1000).collect()[0]
+    assert summary.accepted == summary.total_arrivals == 1000
+    calls = ingest.resolved_calls(spark, folder).orderBy("line_no").limit(1000).collect()
+    last_line = calls[-1].line_no
+    rejected_before = read_feed_table(spark, folder, "stop_times").where(F.col("line_no") < last_line).count() - 999
+    assert summary.skipped == rejected_before
