@@ -98,32 +98,69 @@ def feed_schema(feed: str) -> T.StructType:
     return T.StructType(fields)
 
 
+# Value a column takes when a feed file's header lacks it (None: NULL).  Fields
+# that are present but empty stay ''.
+ABSENT_DEFAULTS = {
+    "routes": {"agency_id": "", "route_short_name": "", "route_long_name": "", "route_type": "3"},
+    "stops": {"stop_code": "", "stop_name": "", "stop_desc": None, "stop_lat": None, "stop_lon": None, "zone_id": ""},
+    "trips": {"service_id": "", "trip_headsign": None, "shape_id": ""},
+    "calendar": {
+        "monday": "0",
+        "tuesday": "0",
+        "wednesday": "0",
+        "thursday": "0",
+        "friday": "0",
+        "saturday": "0",
+        "sunday": "0",
+        "start_date": "",
+        "end_date": "",
+    },
+    "stop_times": {"departure_time": "", "stop_sequence": "0", "pickup_type": None},
+}
+
+# Columns a feed file must have.
+REQUIRED_COLUMNS = {
+    "routes": ("route_id",),
+    "stops": ("stop_id",),
+    "trips": ("trip_id", "route_id"),
+    "calendar": ("service_id",),
+    "stop_times": ("trip_id", "stop_id", "arrival_time"),
+}
+
+
+def _local(path: str) -> str | None:
+    if path.startswith("file://"):
+        return path[len("file://") :]
+    if path.startswith("file:"):
+        return path[len("file:") :]
+    return None if "://" in path else path
+
+
 def read_feed_table(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """A staged feed table (``feed_<name>``): string columns plus ``line_no``."""
+    """One feed of a data folder: the staged table ``feed_<name>`` when present,
+    else the CSV file ``<name>.txt``.  String columns plus ``line_no``."""
+    local = _local(root.rstrip("/"))
+    if local is not None and not os.path.exists(f"{local}/feed_{feed}.parquet") and not os.path.exists(
+        f"{local}/feed_{feed}"
+    ):
+        if os.path.exists(f"{local}/{feed}.txt"):
+            return read_feed_csv(spark, f"{root.rstrip('/')}/{feed}.txt", feed)
     return read_table(spark, root, f"feed_{feed}", feed_schema(feed))
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read one headered feed CSV file (or a folder of them) as strings.
+# A quoted CSV field (quotes inside escaped by doubling), removed before the
+# field separators of a line are counted.
+_QUOTED_FIELD = r'"([^"]|"")*"'
 
-    Columns are matched by header name, a byte-order mark is dropped, quotes
-    escape as ``""``.  ``line_no`` is the exact line number of each record in its
-    file: Spark reads a file as several splits, so each row gets its index within
-    its split, and the per-split row counts (one small row per split) give the
-    lines before it.  Records must not contain quoted line breaks.
-    """
-    prepare_session(spark)
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    renamed = raw.toDF(*[c.lstrip("\ufeff") for c in raw.columns])
-    tagged = renamed.select(
-        "*",
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every text line of the file(s) with its 1-based line number in its file.
+
+    Spark reads a file as several splits; each line gets its index within its
+    split, and the per-split line counts (one small row per split, broadcast)
+    give the lines before it."""
+    tagged = spark.read.text(path).select(
+        "value",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_row"),
@@ -134,5 +171,38 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
         "_file", "_split", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")
     )
     numbered = tagged.join(F.broadcast(offsets), ["_file", "_split"])
-    line_no = F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(2)
-    return numbered.select(line_no.cast("bigint").alias("line_no"), *[F.col(c) for c in renamed.columns])
+    line_no = (F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(1)).cast("bigint")
+    return numbered.select(line_no.alias("line_no"), "value")
+
+
+def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Read a headered feed CSV file (or a folder of them, one header each) as strings.
+
+    Columns are matched by header name in any order, a byte-order mark is
+    dropped and quotes escape as ``""``.  Each line is split with Spark's own
+    CSV parser (``from_csv``); its separators outside quotes are counted so
+    that a field that is present but empty stays ``''`` while a field missing
+    from a short line is NULL.  A column absent from the header takes its
+    default.  ``line_no`` is the exact line number in the file.  Records must
+    not contain quoted line breaks.
+    """
+    prepare_session(spark)
+    header = [c.lstrip("\ufeff") for c in spark.read.option("header", True).option("escape", '"').csv(path).columns]
+    missing = [c for c in REQUIRED_COLUMNS[feed] if c not in header]
+    if missing:
+        raise ValueError(f"{feed} feed at {path} lacks required columns {missing}")
+    lines = _numbered_lines(spark, path).where(F.col("line_no") > 1)
+    schema = ", ".join(f"f{i} STRING" for i in range(len(header)))
+    parsed = lines.select(
+        "line_no",
+        F.from_csv(F.col("value"), schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("_fields"),
+        F.size(F.split(F.regexp_replace(F.col("value"), _QUOTED_FIELD, ""), ",", -1)).alias("_count"),
+    )
+    columns = []
+    for c in FEED_COLUMNS[feed]:
+        if c in header:
+            i = header.index(c)
+            columns.append(F.when(F.col("_count") > i, F.coalesce(F.col(f"_fields.f{i}"), F.lit(""))).alias(c))
+        else:
+            columns.append(F.lit(ABSENT_DEFAULTS[feed][c]).cast("string").alias(c))
+    return parsed.select("line_no", *columns)
