@@ -331,3 +331,14 @@ RECENT_DELAYED_ARRIVALS_SQL = _recent_sql(None, 1000, "is_delayed")
 ARRIVALS_IN_TIME_RANGE_SQL = """SELECT * FROM bus_arrivals
 WHERE scheduled_time >= TIMESTAMPTZ '2024-04-15 06:00:00+00' AND scheduled_time < TIMESTAMPTZ '2024-04-15 10:00:00+00'
 ORDER BY arrival_id"""
+
+ROUTE_HOUR_OF_DAY_PROFILE_SQL = f"""WITH {ROUTES_CTE},
+ph AS ({measures_sql("route_id, CAST(hour(timezone('UTC', scheduled_time)) AS INTEGER) AS hour", group_by="1, 2")}),
+j AS (
+    SELECT ph.route_id, r.route_short_name, ph.hour, ph.n AS arrivals, ph.d AS delayed_count,
+           {rnd_sql('100 * ph.d', 'ph.n', 1)} AS delay_pct,
+           {rnd0_sql('ph.s', 'ph.m')} AS avg_delay_secs
+    FROM ph JOIN routes r ON ph.route_id = r.route_id WHERE ph.n > 5
+)
+SELECT *, rank() OVER (PARTITION BY route_id ORDER BY avg_delay_secs DESC NULLS FIRST) AS hour_rank
+FROM j ORDER BY route_id, hour"""

@@ -13,11 +13,11 @@ no arrival rows at all and return exactly what the fact-table reports return.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.measures import MEASURES, combine_by, measures_by, sample_stddev
-from headway.functions.rounding import round_ratio_long
+from headway.functions.rounding import round_ratio, round_ratio_long
 from headway.operators import reports
 
 ROUTE_ROLLUP = "route_performance_hourly"
@@ -164,3 +164,24 @@ def worst_stops_at_hour_from_rollup(
     else:
         rows = stop_rollup.where(F.hour("hour_bucket") == F.lit(int(hour)))
     return reports.worst_stops_at_hour_from_measures(combine_by(rows, ["stop_id"]), stops, min_arrivals, limit)
+
+
+def route_hour_of_day_profile(route_rollup: DataFrame, routes: DataFrame, min_arrivals: int = 5) -> DataFrame:
+    """Each route's delay by hour of day, from the route rollup: arrivals,
+    delayed count and share, mean delay, and the hour's rank within its route
+    (1 = the route's worst hour by mean delay, ties share a rank).  Hours with
+    no more than ``min_arrivals`` rows are left out.  The rank window sees at
+    most 24 rows per route."""
+    per_hour = combine_by(route_rollup, ["route_id", F.hour("hour_bucket").alias("hour")])
+    busy = per_hour.where(F.col("arrivals") > min_arrivals).join(routes.select("route_id", "route_short_name"), "route_id")
+    shaped = busy.select(
+        "route_id",
+        "route_short_name",
+        "hour",
+        "arrivals",
+        "delayed_count",
+        round_ratio("delayed_count * 100", "arrivals", 1).alias("delay_pct"),
+        round_ratio_long("delay_sum", "delay_count").alias("avg_delay_secs"),
+    )
+    in_route = Window.partitionBy("route_id").orderBy(F.col("avg_delay_secs").desc_nulls_first())
+    return shaped.withColumn("hour_rank", F.rank().over(in_route).cast("bigint")).orderBy("route_id", "hour")

@@ -300,3 +300,8 @@ def route_rank_in_type_from_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def route_severity_quartiles_from_rollup(spark: SparkSession, root: str) -> DataFrame:
     return ops.route_severity_quartiles_from_rollup(_stored(spark, root, ops.ROUTE_ROLLUP), tables.routes(spark, root))
+
+
+def route_hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Each route's delay by hour of day, with its worst hours ranked first."""
+    return ops.route_hour_of_day_profile(_stored(spark, root, ops.ROUTE_ROLLUP), tables.routes(spark, root))
