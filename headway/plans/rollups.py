@@ -244,38 +244,47 @@ def refresh_recent_aggregates_job(spark: SparkSession, root: str, now=REFRESH_NO
 
 
 def route_stats_from_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-period statistics per route from the stored hourly route rollup."""
     return ops.route_stats_from_rollup(_stored(spark, root, ops.ROUTE_ROLLUP))
 
 
 def stop_stats_from_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-period statistics per stop from the stored hourly stop rollup."""
     return ops.stop_stats_from_rollup(_stored(spark, root, ops.STOP_ROLLUP))
 
 
 def hourly_pattern_from_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly delay pattern from the stored system rollup."""
     return ops.hourly_pattern_from_rollup(_stored(spark, root, ops.SYSTEM_ROLLUP))
 
 
 def worst_routes_from_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The worst-routes report from the stored route rollup."""
     return ops.worst_routes_from_rollup(_stored(spark, root, ops.ROUTE_ROLLUP), tables.routes(spark, root))
 
 
 def stop_hotspots_from_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The stop-hotspots report from the stored stop rollup."""
     return ops.stop_hotspots_from_rollup(_stored(spark, root, ops.STOP_ROLLUP), tables.stops(spark, root))
 
 
 def route_daily_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Daily figures per route from the stored route rollup."""
     return ops.route_daily_performance(_stored(spark, root, ops.ROUTE_ROLLUP))
 
 
 def system_daily_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Daily figures for the network from the stored system rollup."""
     return ops.system_daily_performance(_stored(spark, root, ops.SYSTEM_ROLLUP))
 
 
 def route_health_from_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Route health scores from the stored route rollup."""
     return ops.route_health_from_rollup(_stored(spark, root, ops.ROUTE_ROLLUP), tables.routes(spark, root))
 
 
 def system_summary_from_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Routes against the system band from the stored route and system rollups."""
     store = build_store(spark, root, (ops.ROUTE_ROLLUP, ops.SYSTEM_ROLLUP))
     return ops.system_summary_from_rollup(
         read_rollup(spark, store, ops.ROUTE_ROLLUP), read_rollup(spark, store, ops.SYSTEM_ROLLUP), tables.routes(spark, root)
@@ -283,22 +292,27 @@ def system_summary_from_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def worst_stops_at_hour_from_rollup(spark: SparkSession, root: str, hour: int | None = 8, limit: int | None = 15) -> DataFrame:
+    """The worst stops at one hour of day from the stored stop rollup."""
     return ops.worst_stops_at_hour_from_rollup(_stored(spark, root, ops.STOP_ROLLUP), tables.stops(spark, root), hour, limit)
 
 
 def delay_summary_from_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The one-row delay summary from the stored system rollup."""
     return ops.delay_summary_from_rollup(_stored(spark, root, ops.SYSTEM_ROLLUP))
 
 
 def cumulative_delay_from_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly delay minutes and their running sum from the stored system rollup."""
     return ops.cumulative_delay_from_rollup(_stored(spark, root, ops.SYSTEM_ROLLUP))
 
 
 def route_rank_in_type_from_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The rank-in-type report from the stored route rollup."""
     return ops.route_rank_in_type_from_rollup(_stored(spark, root, ops.ROUTE_ROLLUP), tables.routes(spark, root))
 
 
 def route_severity_quartiles_from_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The severity quartiles from the stored route rollup."""
     return ops.route_severity_quartiles_from_rollup(_stored(spark, root, ops.ROUTE_ROLLUP), tables.routes(spark, root))
 
 
