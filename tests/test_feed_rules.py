@@ -9,7 +9,6 @@ from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st_
-from pyspark.sql import functions as F
 
 from headway.functions.rounding import round_ratio, round_ratio_long
 from headway.operators import quality
