@@ -393,3 +393,35 @@ def trip_delay_propagation_all(arrivals: DataFrame, min_delayed: int = 3) -> Dat
     delayed rows; very large trips are processed in chunks (see
     :mod:`headway.operators.propagation`)."""
     return propagation.propagation_all(arrivals, min_delayed)
+
+
+def late_departures_by_stop(arrivals: DataFrame, stops: DataFrame, min_calls: int = 5, limit: int = 20) -> DataFrame:
+    """Stops where buses most often arrive after their scheduled departure.
+
+    Over calls with both a scheduled departure and an actual time: ``calls``;
+    ``late_departures``, calls whose actual arrival is after the scheduled
+    departure (the bus cannot leave on time); ``late_pct`` (1 place); and
+    ``avg_overrun_secs``, the mean of actual arrival minus scheduled departure
+    over the late calls (whole seconds).  Stops with more than ``min_calls``
+    such calls, the ``limit`` worst by ``late_pct`` (NULL first), ties by
+    ``stop_id``.
+    """
+    timed = arrivals.where(F.col("departure_time").isNotNull() & F.col("actual_time").isNotNull()).select(
+        "stop_id",
+        F.expr("unix_seconds(actual_time) - unix_seconds(departure_time) AS _overrun"),
+    )
+    per_stop = timed.groupBy("stop_id").agg(
+        F.expr("count(1) AS calls"),
+        F.expr("count_if(_overrun > 0) AS late_departures"),
+        F.expr("sum(CASE WHEN _overrun > 0 THEN _overrun END) AS _overrun_sum"),
+    )
+    joined = per_stop.where(F.col("calls") > min_calls).join(stops.select("stop_id", "stop_name"), "stop_id")
+    shaped = joined.select(
+        "stop_id",
+        "stop_name",
+        "calls",
+        "late_departures",
+        round_ratio("late_departures * 100", "calls", 1).alias("late_pct"),
+        round_ratio_long("_overrun_sum", "late_departures").alias("avg_overrun_secs"),
+    )
+    return shaped.orderBy(F.col("late_pct").desc_nulls_first(), F.col("stop_id").asc()).limit(limit)

@@ -342,3 +342,21 @@ j AS (
 )
 SELECT *, rank() OVER (PARTITION BY route_id ORDER BY avg_delay_secs DESC NULLS FIRST) AS hour_rank
 FROM j ORDER BY route_id, hour"""
+
+LATE_DEPARTURES_BY_STOP_SQL = f"""WITH {STOPS_CTE},
+t AS (
+    SELECT stop_id, epoch(actual_time) - epoch(departure_time) AS overrun
+    FROM bus_arrivals WHERE departure_time IS NOT NULL AND actual_time IS NOT NULL
+),
+p AS (
+    SELECT stop_id, count(*) AS calls, count(*) FILTER (WHERE overrun > 0) AS late_departures,
+           sum(CASE WHEN overrun > 0 THEN CAST(overrun AS BIGINT) END) AS overrun_sum
+    FROM t GROUP BY stop_id
+)
+SELECT p.stop_id, st.stop_name, p.calls, p.late_departures,
+       {rnd_sql('100 * p.late_departures', 'p.calls', 1)} AS late_pct,
+       {rnd0_sql('p.overrun_sum', 'p.late_departures')} AS avg_overrun_secs
+FROM p JOIN stops st ON p.stop_id = st.stop_id
+WHERE p.calls > 5
+ORDER BY late_pct DESC NULLS FIRST, p.stop_id ASC
+LIMIT 20"""

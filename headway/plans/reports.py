@@ -128,3 +128,8 @@ def recent_arrivals_by_trip(spark: SparkSession, root: str, n: int = 5) -> DataF
 def recent_delayed_arrivals(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     """The 1000 newest delayed arrivals of the network."""
     return recent.recent_delayed_arrivals(tables.arrivals(spark, root), n)
+
+
+def late_departures_by_stop(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 stops where buses most often arrive after their scheduled departure."""
+    return reports.late_departures_by_stop(tables.arrivals(spark, root), tables.stops(spark, root))

@@ -72,6 +72,7 @@ CASES = [
     (rollups.route_rank_in_type_from_rollup, rsql.ROUTE_RANK_IN_TYPE_SQL),
     (rollups.route_severity_quartiles_from_rollup, rsql.ROUTE_SEVERITY_QUARTILES_SQL),
     (rollups.route_hour_of_day_profile, rsql.ROUTE_HOUR_OF_DAY_PROFILE_SQL),
+    (reports.late_departures_by_stop, rsql.LATE_DEPARTURES_BY_STOP_SQL),
 ]
 
 # Reports whose row order is part of the result.
@@ -92,6 +93,7 @@ ORDERED = {
     rollups.system_summary_from_rollup,
     rollups.worst_stops_at_hour_from_rollup,
     rollups.route_hour_of_day_profile,
+    reports.late_departures_by_stop,
 }
 
 
