@@ -119,3 +119,33 @@ def test_capped_load_counts_only_lines_before_the_cut(spark, folder):
     last_line = calls[-1].line_no
     rejected_before = read_feed_table(spark, folder, "stop_times").where(F.col("line_no") < last_line).count() - 999
     assert summary.skipped == rejected_before
+
+
+def _bytes_on_disk(path: str) -> dict[str, int]:
+    local = path.replace("file:", "")
+    sizes: dict[str, int] = {}
+    for day in os.listdir(local):
+        if not day.startswith("scheduled_date="):
+            continue
+        folder = f"{local}/{day}"
+        sizes[day.split("=", 1)[1]] = sum(
+            os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder) if f.endswith(".parquet")
+        )
+    return sizes
+
+
+def test_storage_savings_matches_the_files_on_disk(spark, folder):
+    path = f"{run_folder(spark, 'test-savings')}/bus_arrivals"
+    storage.write_partitioned(read_arrivals(spark, folder), path, compression="snappy")
+    before_disk = _bytes_on_disk(path)
+    before = storage.file_sizes(spark, path).checkpoint()
+    storage.compact_cold_partitions(spark, path, "2024-05-20 00:00:00")
+    after_disk = _bytes_on_disk(path)
+    report = storage.storage_savings(before, storage.file_sizes(spark, path)).collect()
+    days = {r.scheduled_date.isoformat(): r for r in report if r.scope == "day"}
+    assert {d: r.bytes_before for d, r in days.items()} == before_disk
+    assert {d: r.bytes_after for d, r in days.items()} == after_disk
+    overall = [r for r in report if r.scope == "overall"][0]
+    assert overall.bytes_before == sum(before_disk.values()) and overall.bytes_after == sum(after_disk.values())
+    assert abs(overall.saved_pct - (1 - overall.bytes_after / overall.bytes_before) * 100) <= 0.05
+    assert days["2024-05-20"].bytes_after == days["2024-05-20"].bytes_before
