@@ -52,32 +52,31 @@ def load_reference(spark: SparkSession, feed_root: str, out: str) -> DataFrame:
     typed = {
         name: dims.first_valid_per_key(validated[name], key, cols) for name, (_, key, cols) in _DIMENSIONS.items()
     }
-    routes = typed["routes"]
-    written = dict(typed)
-    written["trips"] = dims.loaded_trips(typed["trips"], routes)
-    for name, df in written.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    for name in ("routes", "stops", "calendar"):
+        typed[name].write.mode("overwrite").parquet(f"{out}/{name}")
+    # Trips whose route did not load are held back; the stored routes table is
+    # read back for the check rather than cleaned a second time.
+    stored_routes = spark.read.parquet(f"{out}/routes")
+    dims.loaded_trips(typed["trips"], stored_routes).write.mode("overwrite").parquet(f"{out}/trips")
     rows = []
     for name, (_, key, _) in _DIMENSIONS.items():
-        v = validated[name]
-        stored = spark.read.parquet(f"{out}/{name}")
-        winners = typed[name]
-        orphans = (
-            _scalar(dims.orphan_trips(typed["trips"], routes), F.count(F.lit(1))) if name == "trips" else F.lit(0)
-        )
-        counts = v.agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("reason").isNull()).alias("accepted"),
+        counts = validated[name].agg(
+            F.expr("count(1) AS lines"),
+            F.expr("count_if(reason IS NULL) AS accepted"),
+            F.expr(f"count(DISTINCT CASE WHEN reason IS NULL THEN {key} END) AS winners"),
         )
+        written_rows = _scalar(spark.read.parquet(f"{out}/{name}"), F.count(F.lit(1)))
+        # Winners not written are the trips held back for an unknown route.
+        orphans = (F.col("winners") - written_rows) if name == "trips" else F.lit(0)
         rows.append(
             counts.select(
                 F.lit(name).alias("feed"),
                 "lines",
                 "accepted",
-                (F.col("accepted") - _scalar(winners, F.count(F.lit(1)))).alias("duplicates"),
+                (F.col("accepted") - F.col("winners")).alias("duplicates"),
                 (F.col("lines") - F.col("accepted")).alias("skipped"),
                 orphans.cast("bigint").alias("orphans"),
-                _scalar(stored, F.count(F.lit(1))).alias("written"),
+                written_rows.alias("written"),
             )
         )
     report = rows[0]
