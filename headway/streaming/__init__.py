@@ -1 +1 @@
-"""headway."""
+"""Structured Streaming form of the hourly rollups."""
