@@ -83,11 +83,25 @@ def rollup_path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}"
 
 
+MEASURE_TYPES = (
+    "arrivals BIGINT, delay_count BIGINT, delayed_count BIGINT, on_time_count BIGINT, "
+    "delay_sum BIGINT, delay_sumsq BIGINT, delay_min INT, delay_max INT"
+)
+
+
+def rollup_schema(name: str) -> str:
+    """The stored schema of a rollup table, partition column included."""
+    _, key = ops.ROLLUPS[name]
+    key_field = f"{key} STRING, " if key else ""
+    return f"hour_bucket TIMESTAMP, {key_field}{MEASURE_TYPES}, {BUCKET_DATE} DATE"
+
+
 def read_rollup(spark: SparkSession, store: str, name: str) -> DataFrame | None:
-    """A stored rollup without its partition column, or None when absent."""
+    """A stored rollup without its partition column, or None when absent.  The
+    schema is known, so no job is spent inferring it from file footers."""
     _, key = ops.ROLLUPS[name]
     try:
-        df = spark.read.parquet(rollup_path(store, name))
+        df = spark.read.schema(rollup_schema(name)).parquet(rollup_path(store, name))
     except AnalysisException:
         return None
     cols = ["hour_bucket", *([key] if key else []), *MEASURES]
