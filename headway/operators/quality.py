@@ -53,14 +53,14 @@ def rejected_feed_rows(
     stops_v = dims.validate_stops(feed_stops)
     trips_v = dims.validate_trips(feed_trips)
     calendar_v = dims.validate_calendar(feed_calendar)
-    routes = dims.first_valid_per_key(routes_v, "route_id", dims.ROUTE_COLUMNS)
-    stops = dims.first_valid_per_key(stops_v, "stop_id", dims.STOP_COLUMNS)
+    route_keys = dims.winning_lines(routes_v, "route_id").select("route_id")
+    stop_keys = dims.winning_lines(stops_v, "stop_id").select("stop_id")
     trips = dims.first_valid_per_key(trips_v, "trip_id", ("trip_id", "route_id", "line_no"))
-    unknown_route = trips.join(routes.select("route_id"), "route_id", "left_anti").select(
+    unknown_route = trips.join(route_keys, "route_id", "left_anti").select(
         F.lit("trips").alias("source"), "line_no", F.lit(dims.UNKNOWN_ROUTE).alias("reason")
     )
-    loaded = dims.loaded_trips(dims.first_valid_per_key(trips_v, "trip_id", dims.TRIP_COLUMNS), routes)
-    calls = validate_stop_times(feed_stop_times, loaded, stops, service_date)
+    loaded = trips.join(route_keys, "route_id", "left_semi").select("trip_id", "route_id")
+    calls = validate_stop_times(feed_stop_times, loaded, stop_keys, service_date)
     call_rejects = calls.where(F.col("reason").isNotNull()).select(
         F.lit("stop_times").alias("source"), "line_no", "reason"
     )
