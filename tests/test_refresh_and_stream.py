@@ -125,3 +125,13 @@ def test_stream_drops_only_rows_behind_the_watermark_and_resumes(spark, tmp_path
     _write_batches(spark, folder, [[extra]], start=3)
     second = {r.hour_bucket: r.arrivals for r in _stream(spark, folder, None).collect()}
     assert second[hour(9)] == 15 and second[hour(8)] == 15 and second[hour(12, 14)] == 1 and second[hour(0, 16)] == 4
+
+
+def test_stream_reads_a_day_partitioned_table(spark, tmp_path):
+    from headway.plans import streams
+    from headway.plans.storage import write_partitioned
+
+    write_partitioned(golden_arrivals(spark), f"{tmp_path}/bus_arrivals")
+    got = streams.run_hourly_stream(spark, str(tmp_path), "stop_id", folder=f"{tmp_path}/run").orderBy("hour_bucket", "stop_id")
+    want = ops.stop_performance_hourly(golden_arrivals(spark)).orderBy("hour_bucket", "stop_id")
+    assert got.collect() == want.collect()
