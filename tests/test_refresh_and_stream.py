@@ -16,7 +16,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from headway.operators import rollups as ops
-from headway.plans import rollups
+from headway.plans import rollups, streams
+from headway.plans.storage import write_partitioned
 from headway.plans.workspace import checkpoint_root
 from headway.sources.feed import ARRIVALS_SCHEMA
 from headway.streaming.hourly import read_stream_sink, start_hourly_stream
@@ -128,9 +129,6 @@ def test_stream_drops_only_rows_behind_the_watermark_and_resumes(spark, tmp_path
 
 
 def test_stream_reads_a_day_partitioned_table(spark, tmp_path):
-    from headway.plans import streams
-    from headway.plans.storage import write_partitioned
-
     write_partitioned(golden_arrivals(spark), f"{tmp_path}/bus_arrivals")
     got = streams.run_hourly_stream(spark, str(tmp_path), "stop_id", folder=f"{tmp_path}/run").orderBy("hour_bucket", "stop_id")
     want = ops.stop_performance_hourly(golden_arrivals(spark)).orderBy("hour_bucket", "stop_id")
