@@ -108,7 +108,9 @@ def read_rollup(spark: SparkSession, store: str, name: str) -> DataFrame | None:
     return df.select(*cols)
 
 
-def _fresh(arrivals: DataFrame, name: str, lo, hi) -> DataFrame:
+def window_rollup(arrivals: DataFrame, name: str, lo, hi) -> DataFrame:
+    """One rollup recomputed over the buckets in ``[lo, hi)``; a day-partitioned
+    fact table is pruned to the days of the window."""
     _, key = ops.ROLLUPS[name]
     facts = arrivals
     if "scheduled_date" in arrivals.columns:
@@ -127,7 +129,7 @@ def store_rollup(rollup: DataFrame, path: str) -> None:
 def refresh_rollup(spark: SparkSession, arrivals: DataFrame, store: str, name: str, lo, hi) -> None:
     """Recompute one rollup's buckets inside ``[lo, hi)`` (already aligned)."""
     path = rollup_path(store, name)
-    fresh = _fresh(arrivals, name, lo, hi).withColumn(BUCKET_DATE, F.to_date("hour_bucket"))
+    fresh = window_rollup(arrivals, name, lo, hi).withColumn(BUCKET_DATE, F.to_date("hour_bucket"))
     try:
         stored = spark.read.parquet(path)
     except AnalysisException:

@@ -133,3 +133,14 @@ def test_stream_reads_a_day_partitioned_table(spark, tmp_path):
     got = streams.run_hourly_stream(spark, str(tmp_path), "stop_id", folder=f"{tmp_path}/run").orderBy("hour_bucket", "stop_id")
     want = ops.stop_performance_hourly(golden_arrivals(spark)).orderBy("hour_bucket", "stop_id")
     assert got.collect() == want.collect()
+
+
+def test_refresh_reads_only_the_window_days_of_a_partitioned_table(spark, tmp_path):
+    write_partitioned(golden_arrivals(spark), f"{tmp_path}/bus_arrivals")
+    facts = spark.read.parquet(f"{tmp_path}/bus_arrivals")
+    lo, hi = rollups.align_window("2024-01-16 00:00:00", "2024-01-17 00:00:00")
+    fresh = rollups.window_rollup(facts, ops.SYSTEM_ROLLUP, lo, hi)
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "2024-01-16" in partition_filters
+    assert [r.arrivals for r in fresh.collect()] == [3]
