@@ -13,12 +13,12 @@ from headway.sources.feed import table_path
 from headway.streaming.hourly import read_stream_sink, start_hourly_stream
 
 
-def arrival_stream(spark: SparkSession, root: str, name: str = "bus_arrivals", files_per_batch: int | None = None) -> DataFrame:
-    """The arrivals table of ``root`` as a file stream (one file per batch when
+def arrival_stream(spark: SparkSession, folder: str, name: str = "bus_arrivals", files_per_batch: int | None = None) -> DataFrame:
+    """The arrivals table in ``folder`` as a file stream (one file per batch when
     ``files_per_batch`` is 1).  A table stored as one file is streamed from its
     folder with a file-name filter."""
     prepare_session(spark)
-    path = table_path(root, name)
+    path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if files_per_batch:
