@@ -13,7 +13,7 @@ no arrival rows at all and return exactly what the fact-table reports return.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.measures import MEASURES, combine_by, measures_by, sample_stddev
@@ -56,10 +56,13 @@ def system_performance_hourly(arrivals: DataFrame) -> DataFrame:
     return hourly_rollup(arrivals, None)
 
 
-def _stats(rollup: DataFrame, key: str) -> DataFrame:
-    combined = combine_by(rollup, [key])
+def stats_from_rollup(rollup: DataFrame, by: list[str | Column]) -> DataFrame:
+    """Delay statistics per ``by`` (any rollup columns or expressions over them,
+    such as the day of ``hour_bucket``) from stored rollup rows: the combined
+    measures, the exact mean (whole seconds) and the sample standard deviation."""
+    combined = combine_by(rollup, by)
     return combined.select(
-        key,
+        *[F.col(n) for n in combined.columns[: len(by)]],
         "delay_count",
         "arrivals",
         "delayed_count",
@@ -73,12 +76,12 @@ def _stats(rollup: DataFrame, key: str) -> DataFrame:
 
 def route_stats_from_rollup(route_rollup: DataFrame) -> DataFrame:
     """Whole-period delay statistics per route from the hourly route rollup."""
-    return _stats(route_rollup, "route_id")
+    return stats_from_rollup(route_rollup, ["route_id"])
 
 
 def stop_stats_from_rollup(stop_rollup: DataFrame) -> DataFrame:
     """Whole-period delay statistics per stop from the hourly stop rollup."""
-    return _stats(stop_rollup, "stop_id")
+    return stats_from_rollup(stop_rollup, ["stop_id"])
 
 
 def _daily(rollup: DataFrame, keys: list[str]) -> DataFrame:
