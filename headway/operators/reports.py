@@ -139,25 +139,30 @@ def route_severity_quartiles(arrivals: DataFrame, routes: DataFrame, min_arrival
     return route_severity_quartiles_from_measures(measures_by(arrivals, ["route_id"]), routes, min_arrivals)
 
 
-def system_summary_from_measures(
-    per_route: DataFrame, system: DataFrame, routes: DataFrame, min_arrivals: int = 5, limit: int = 25
-) -> DataFrame:
+def system_summary_from_measures(per_route: DataFrame, routes: DataFrame, min_arrivals: int = 5, limit: int = 25) -> DataFrame:
     """Each busy route's mean delay against the system mean +/- one sample
     standard deviation (both rounded to whole seconds), the ``limit`` worst.
 
-    ``system`` is the one-row measure total over *all* arrivals.  Its two
-    figures are computed first (one global aggregate, one row back) and enter
-    the report as constants, so the report needs no join against them.
+    ``per_route`` must hold every route key of the arrivals (NULL and unknown
+    routes included): the system figures are the totals of its additive
+    measures, taken by a window over all its rows before any route is filtered
+    out or joined.  That window sees one row per route, so it stays small, and
+    the report needs neither a second pass over the arrivals nor a join
+    against a one-row table.
     """
-    band = system.select(
-        _mean0().alias("m"),
-        F.expr(f"CAST(round({sample_stddev_sql()}, 0) AS BIGINT) AS s"),
-    ).first()
-    mean, sd = (band["m"], band["s"]) if band is not None else (None, None)
-    m = F.lit(mean).cast("bigint")
-    upper = F.lit(None if mean is None or sd is None else mean + sd).cast("bigint")
-    lower = F.lit(None if mean is None or sd is None else mean - sd).cast("bigint")
-    joined = per_route.where(F.col("arrivals") > min_arrivals).join(routes, "route_id")
+    everything = Window.partitionBy()
+    totals = per_route.select(
+        "*",
+        F.sum("delay_count").over(everything).alias("_n"),
+        F.sum("delay_sum").over(everything).alias("_s"),
+        F.sum("delay_sumsq").over(everything).alias("_q"),
+    )
+    band = totals.select(
+        "*",
+        round_ratio_long("_s", "_n").alias("system_avg_delay"),
+        F.expr(f"CAST(round({sample_stddev_sql('_n', '_s', '_q')}, 0) AS BIGINT) AS _sd"),
+    )
+    joined = band.where(F.col("arrivals") > min_arrivals).join(routes, "route_id")
     shaped = joined.select(
         "route_id",
         "route_short_name",
@@ -165,13 +170,15 @@ def system_summary_from_measures(
         F.col("delayed_count").alias("delayed"),
         _pct("delayed_count").alias("delay_pct"),
         _mean0().alias("avg_delay"),
+        "system_avg_delay",
+        "_sd",
     )
     verdict = (
-        F.when(F.col("avg_delay") > upper, F.lit(ABOVE_SYSTEM))
-        .when(F.col("avg_delay") < lower, F.lit(BELOW_SYSTEM))
+        F.when(F.col("avg_delay") > F.col("system_avg_delay") + F.col("_sd"), F.lit(ABOVE_SYSTEM))
+        .when(F.col("avg_delay") < F.col("system_avg_delay") - F.col("_sd"), F.lit(BELOW_SYSTEM))
         .otherwise(F.lit(WITHIN_SYSTEM))
     )
-    out = shaped.withColumn("performance_vs_system", verdict).withColumn("system_avg_delay", m)
+    out = shaped.withColumn("performance_vs_system", verdict)
     top = out.orderBy(F.col("avg_delay").desc_nulls_first(), F.col("route_id").asc()).limit(limit)
     return top.select(
         "route_short_name", "arrivals", "delayed", "delay_pct", "avg_delay", "performance_vs_system", "system_avg_delay"
@@ -180,9 +187,7 @@ def system_summary_from_measures(
 
 def system_summary(arrivals: DataFrame, routes: DataFrame, min_arrivals: int = 5, limit: int = 25) -> DataFrame:
     """Route mean delays compared with the system-wide band."""
-    return system_summary_from_measures(
-        measures_by(arrivals, ["route_id"]), measures_by(arrivals, []), routes, min_arrivals, limit
-    )
+    return system_summary_from_measures(measures_by(arrivals, ["route_id"]), routes, min_arrivals, limit)
 
 
 def route_health_from_measures(per_route: DataFrame, routes: DataFrame) -> DataFrame:

@@ -143,13 +143,11 @@ def route_health_from_rollup(route_rollup: DataFrame, routes: DataFrame) -> Data
     return reports.route_health_from_measures(combine_by(route_rollup, ["route_id"]), routes)
 
 
-def system_summary_from_rollup(
-    route_rollup: DataFrame, system_rollup: DataFrame, routes: DataFrame, min_arrivals: int = 5, limit: int = 25
-) -> DataFrame:
-    """The route-against-system comparison from the route and system rollups."""
-    return reports.system_summary_from_measures(
-        combine_by(route_rollup, ["route_id"]), combine_by(system_rollup, []), routes, min_arrivals, limit
-    )
+def system_summary_from_rollup(route_rollup: DataFrame, routes: DataFrame, min_arrivals: int = 5, limit: int = 25) -> DataFrame:
+    """The route-against-system comparison from the route rollup.  Its totals
+    over all routes (NULL route included) are the system rollup's totals, so
+    the system band comes from the same rows."""
+    return reports.system_summary_from_measures(combine_by(route_rollup, ["route_id"]), routes, min_arrivals, limit)
 
 
 def stop_hotspots_from_rollup(stop_rollup: DataFrame, stops: DataFrame, min_arrivals: int = 5, limit: int = 20) -> DataFrame:

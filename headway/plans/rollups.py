@@ -300,11 +300,8 @@ def route_health_from_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def system_summary_from_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Routes against the system band from the stored route and system rollups."""
-    store = build_store(spark, root, (ops.ROUTE_ROLLUP, ops.SYSTEM_ROLLUP))
-    return ops.system_summary_from_rollup(
-        read_rollup(spark, store, ops.ROUTE_ROLLUP), read_rollup(spark, store, ops.SYSTEM_ROLLUP), tables.routes(spark, root)
-    )
+    """Routes against the system band from the stored route rollup."""
+    return ops.system_summary_from_rollup(_stored(spark, root, ops.ROUTE_ROLLUP), tables.routes(spark, root))
 
 
 def worst_stops_at_hour_from_rollup(spark: SparkSession, root: str, hour: int | None = 8, limit: int | None = 15) -> DataFrame:

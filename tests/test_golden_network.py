@@ -170,7 +170,7 @@ def test_rollup_answers_equal_raw_answers(arrivals, routes, stops):
     assert rollups.route_health_from_rollup(route_h, routes).orderBy("route_id").collect() == reports.route_health_report(
         arrivals, routes
     ).orderBy("route_id").collect()
-    assert rollups.system_summary_from_rollup(route_h, system_h, routes).collect() == reports.system_summary(arrivals, routes).collect()
+    assert rollups.system_summary_from_rollup(route_h, routes).collect() == reports.system_summary(arrivals, routes).collect()
     assert rollups.stop_hotspots_from_rollup(stop_h, stops).collect() == reports.stop_hotspots(arrivals, stops).collect()
     assert rollups.worst_stops_at_hour_from_rollup(stop_h, stops, 8).collect() == reports.worst_stops_at_hour(arrivals, stops, 8).collect()
     assert rollups.delay_summary_from_rollup(system_h).collect() == reports.delay_summary(arrivals).collect()

@@ -49,7 +49,7 @@ def test_rollup_reports_equal_fact_reports(spark, drawn):
     pairs = [
         (rollups.worst_routes_from_rollup(route_h, routes, 1), reports.worst_routes(facts, routes, 1)),
         (rollups.route_rank_in_type_from_rollup(route_h, routes, 0), reports.route_rank_in_type(facts, routes, 0)),
-        (rollups.system_summary_from_rollup(route_h, system_h, routes, 0), reports.system_summary(facts, routes, 0)),
+        (rollups.system_summary_from_rollup(route_h, routes, 0), reports.system_summary(facts, routes, 0)),
         (rollups.stop_hotspots_from_rollup(stop_h, stops, 0), reports.stop_hotspots(facts, stops, 0)),
         (rollups.hourly_pattern_from_rollup(system_h), reports.hourly_delay_pattern(facts)),
         (rollups.cumulative_delay_from_rollup(system_h), reports.cumulative_delay(facts)),
