@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from headway.session import prepare_session
 
@@ -72,11 +73,17 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """A stored table under ``root`` by name.  A known ``schema`` spares Spark
-    the job that infers it from the file footers."""
+    """A stored table under ``root`` by name: ``<name>.parquet`` (a file or a
+    folder), else the folder ``<name>``.  A known ``schema`` spares Spark the
+    job that infers it from the file footers."""
     prepare_session(spark)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(root, name))
+    first = table_path(root, name)
+    second = f"{root.rstrip('/')}/{name}" if first.endswith(".parquet") else f"{first}.parquet"
+    try:
+        return reader.parquet(first)
+    except AnalysisException:
+        return reader.parquet(second)
 
 
 def _single_file(path: str) -> bool:
