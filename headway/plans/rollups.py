@@ -172,9 +172,34 @@ def refresh_all_aggregates(
         refresh_rollup(spark, arrivals, store, name, lo, hi)
         report.elapsed[name] = time.perf_counter() - t0
         log.info("refreshed %s in %.3f s", name, report.elapsed[name])
+    _append_refresh_log(spark, store, report)
     return report
 
 
+REFRESH_LOG = "refresh_log"
+
+
+def _append_refresh_log(spark: SparkSession, store: str, report: RefreshReport) -> None:
+    """One row per refreshed rollup in ``<store>/refresh_log``: the window, the
+    seconds it took and when it ran, so refresh history can be queried."""
+    ran_at = dt.datetime.now(dt.timezone.utc)
+    rows = [
+        (name, _utc(report.start), _utc(report.end), float(secs), ran_at)
+        for name, secs in report.elapsed.items()
+    ]
+    schema = "rollup_name STRING, window_start TIMESTAMP, window_end TIMESTAMP, seconds DOUBLE, refreshed_at TIMESTAMP"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{store.rstrip('/')}/{REFRESH_LOG}")
+
+
+def _utc(value: dt.datetime | None) -> dt.datetime | None:
+    return None if value is None else value.replace(tzinfo=dt.timezone.utc)
+
+
+def refresh_history(spark: SparkSession, store: str) -> DataFrame:
+    """Every logged refresh of the rollups under ``store``, newest first."""
+    return spark.read.parquet(f"{store.rstrip('/')}/{REFRESH_LOG}").orderBy(F.col("refreshed_at").desc(), "rollup_name")
+
+
 def refresh_recent_aggregates(
     spark: SparkSession,
     arrivals: DataFrame,

@@ -144,3 +144,12 @@ def test_refresh_reads_only_the_window_days_of_a_partitioned_table(spark, tmp_pa
     partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "2024-01-16" in partition_filters
     assert [r.arrivals for r in fresh.collect()] == [3]
+
+
+def test_each_refresh_is_logged_with_its_window_and_time(spark, store):
+    rollups.refresh_all_aggregates(spark, golden_arrivals(spark), store, "2024-01-15 08:10:00", "2024-01-15 10:00:00")
+    history = rollups.refresh_history(spark, store).collect()
+    assert len(history) == 6
+    latest = [r for r in history if r.window_start is not None]
+    assert {r.rollup_name for r in latest} == {ops.ROUTE_ROLLUP, ops.STOP_ROLLUP, ops.SYSTEM_ROLLUP}
+    assert all(r.window_start == hour(9) and r.window_end == hour(10) and r.seconds > 0 for r in latest)
