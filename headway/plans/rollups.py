@@ -119,11 +119,22 @@ def window_rollup(arrivals: DataFrame, name: str, lo, hi) -> DataFrame:
     return ops.hourly_rollup(facts, key)
 
 
+def write_by_day(rows: DataFrame, path: str, dynamic: bool = False) -> None:
+    """Write rollup rows (with ``bucket_date``) partitioned by day.
+
+    The rows are range-partitioned by day and hour first, so each write task
+    holds a contiguous stretch of hours: a day gets one file (or a few, when it
+    is large) instead of one file from every shuffle task that saw it.  With
+    ``dynamic`` only the days present in ``rows`` are replaced."""
+    writer = rows.repartitionByRange(F.col(BUCKET_DATE), F.col("hour_bucket")).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.option("compression", "zstd").partitionBy(BUCKET_DATE).parquet(path)
+
+
 def store_rollup(rollup: DataFrame, path: str) -> None:
     """Write a rollup partitioned by bucket day, replacing the table."""
-    rollup.withColumn(BUCKET_DATE, F.to_date("hour_bucket")).write.mode("overwrite").option(
-        "compression", "zstd"
-    ).partitionBy(BUCKET_DATE).parquet(path)
+    write_by_day(rollup.withColumn(BUCKET_DATE, F.to_date("hour_bucket")), path)
 
 
 def refresh_rollup(spark: SparkSession, arrivals: DataFrame, store: str, name: str, lo, hi) -> None:
@@ -135,16 +146,14 @@ def refresh_rollup(spark: SparkSession, arrivals: DataFrame, store: str, name: s
     except AnalysisException:
         stored = None
     if stored is None:
-        fresh.write.mode("overwrite").option("compression", "zstd").partitionBy(BUCKET_DATE).parquet(path)
+        write_by_day(fresh, path)
         return
     touched = stored.where(_days_cond(F.col(BUCKET_DATE), lo, hi))
     kept = touched.where(~_in_window(F.col("hour_bucket"), lo, hi)).select(*fresh.columns)
     new = kept.unionByName(fresh).checkpoint(eager=True)
     before_days = {r[0] for r in touched.select(BUCKET_DATE).distinct().collect()}
     after_days = {r[0] for r in new.select(BUCKET_DATE).distinct().collect()}
-    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd").partitionBy(
-        BUCKET_DATE
-    ).parquet(path)
+    write_by_day(new, path, dynamic=True)
     empty = spark.createDataFrame([], new.drop(BUCKET_DATE).schema)
     for day in sorted(before_days - after_days):
         empty.write.mode("overwrite").parquet(f"{path}/{BUCKET_DATE}={day.isoformat()}")

@@ -56,8 +56,11 @@ def upsert_buckets(spark: SparkSession, sink: str, key: str | None):
                 cond = cond & stored[key].eqNullSafe(changed[key])
             kept = stored.join(changed.select("hour_bucket", *([key] if key else [])), cond, "left_anti")
             merged = kept.select(*changed.columns).unionByName(changed).checkpoint(eager=True)
+        # Range-partitioned by hour so each day is written by one task (or a
+        # few for a large day), not by every task that holds some of its rows.
         (
-            merged.write.mode("overwrite")
+            merged.repartitionByRange(F.col(BUCKET_DATE), F.col("hour_bucket"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", "zstd")
             .partitionBy(BUCKET_DATE)

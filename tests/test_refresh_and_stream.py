@@ -153,3 +153,23 @@ def test_each_refresh_is_logged_with_its_window_and_time(spark, store):
     latest = [r for r in history if r.window_start is not None]
     assert {r.rollup_name for r in latest} == {ops.ROUTE_ROLLUP, ops.STOP_ROLLUP, ops.SYSTEM_ROLLUP}
     assert all(r.window_start == hour(9) and r.window_end == hour(10) and r.seconds > 0 for r in latest)
+
+
+def test_stored_rollup_writes_each_day_from_few_tasks(spark, tmp_path, data_dir):
+    # Without coalescing, all shuffle partitions write; hash-partitioned rows
+    # would give every task a file in nearly every day.
+    arrivals = spark.read.parquet(f"{data_dir}/sf0.01/bus_arrivals.parquet")
+    rollup = ops.route_performance_hourly(arrivals)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        rollups.store_rollup(rollup, str(tmp_path))
+    finally:
+        spark.conf.set(key, "true")
+    days = [d for d in os.listdir(tmp_path) if d.startswith("bucket_date=")]
+    files = sum(len([f for f in os.listdir(tmp_path / d) if f.endswith(".parquet")]) for d in days)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(days) == arrivals.select(F.to_date("scheduled_time")).distinct().count()
+    assert files <= len(days) + tasks - 1
+    back = spark.read.parquet(str(tmp_path)).drop("bucket_date")
+    assert back.exceptAll(rollup).count() == 0 and rollup.exceptAll(back).count() == 0
