@@ -13,8 +13,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 BLOCK_BYTES = 1 << 20
-_WORD = np.ones(256, bool)
-_WORD[[9, 10, 11, 12, 13, 32]] = False
+WORDS = np.ones(256, bool)
+WORDS[[9, 10, 11, 12, 13, 32]] = False
+# Letters and what lies outside ASCII: for features that marks and digits stuck to a word must not change.
+LETTERS = np.zeros(256, bool)
+LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _CODE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _CODE[65:91] = _CODE[97:123]
 _BASE = 0x9E3779B97F4A7C15
@@ -38,9 +41,9 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _block(raw: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _block(raw: np.ndarray, begins: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word in a block; ``begins``: where its texts begin."""
-    word = _WORD[raw]
+    word = kind[raw]
     first = word.copy()
     first[1:] &= ~word[:-1]
     last = word.copy()
@@ -54,7 +57,7 @@ def _block(raw: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return start, mixed((sums[end] - sums[start]) * _DOWN[start])
 
 
-def _long(raw: bytes) -> np.ndarray:
+def _long(raw: bytes, kind: np.ndarray) -> np.ndarray:
     """Word hashes of one text of any length, in pieces cut at white space."""
     found, at = [], 0
     while at < len(raw):
@@ -63,22 +66,25 @@ def _long(raw: bytes) -> np.ndarray:
             cut = max(piece.rfind(c) for c in b" \n\t\r\x0b\x0c")
             if cut < 0:  # one word longer than a block: hashed by its pieces
                 end = min([i for i in (raw.find(c, at) for c in b" \n\t\r\x0b\x0c") if i >= 0], default=len(raw))
-                parts = [_block(np.frombuffer(raw[i : min(end, i + BLOCK_BYTES)], np.uint8), np.zeros(1, int))[1] for i in range(at, end, BLOCK_BYTES)]
+                parts = [_block(np.frombuffer(raw[i : min(end, i + BLOCK_BYTES)], np.uint8), np.zeros(1, int), kind)[1] for i in range(at, end, BLOCK_BYTES)]
                 found.append(runs(np.concatenate(parts), len(parts)))
                 at = end
                 continue
             piece = piece[: cut + 1]
-        found.append(_block(np.frombuffer(piece, np.uint8), np.zeros(1, int))[1])
+        found.append(_block(np.frombuffer(piece, np.uint8), np.zeros(1, int), kind)[1])
         at += len(piece)
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def word_hashes(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-    """The hashes of each text's words, in order; none for null and empty texts."""
+def word_hashes(texts: Iterable[str | None], kind: np.ndarray = WORDS) -> Iterator[np.ndarray]:
+    """The hashes of each text's words, in order; none for null and empty texts.
+
+    ``kind`` says which bytes words consist of: ``WORDS`` or ``LETTERS``.
+    """
 
     def flush():
         begins = np.cumsum([0, *map(len, held)])
-        start, h = _block(np.frombuffer(b"".join(held), np.uint8), begins[:-1])
+        start, h = _block(np.frombuffer(b"".join(held), np.uint8), begins[:-1], kind)
         cuts = np.searchsorted(start, begins)
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             yield h[a:b]
@@ -91,7 +97,7 @@ def word_hashes(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
             yield from flush()
             held, size = [], 0
         if len(raw) > BLOCK_BYTES:
-            yield _long(raw)
+            yield _long(raw, kind)
         else:
             held.append(raw)
             size += len(raw)
