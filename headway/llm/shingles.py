@@ -1,10 +1,11 @@
 """Documents whose sets of word runs have a Jaccard similarity of 0.8 or more, by signature trees.
 
 1. Every text becomes the set of its distinct runs of five words.  Equal sets form one class.
-2. Classes that may link must share one of their rarest runs: with n runs, of which a partner has at
-   least 80%, one of any n - ceil(0.8 n) + 1 is shared.  Classes that share such a run, directly or
-   through others, form a group; no link leaves a group.  Counting which runs are frequent keeps
-   passages that many texts quote from joining groups.
+2. Of its n runs a class can miss at most the share of 20% in a similar one.  Each class shows its rarest
+   runs, half as many again as it may miss.  If more of them than that occur in no other class, it has no
+   partner.  The others fall into groups: similar classes share one of their rarest ceil(20%) + 1 runs, so
+   classes that share such a run, directly or through others, stay together and no link leaves a group.
+   Counting which runs are frequent lets quoted passages come last, so that they do not join groups.
 3. Each group's sets go through a signature tree.  Groups larger than a leaf are dealt out over
    leaves; then one set of each component and leaf is compared; and only groups still in several
    components have their leaves compared pairwise.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from headway.llm.components import components
 from headway.llm.scratch import written
 from headway.llm.signatures import SignatureTree
-from headway.llm.words import mixed, runs, word_hashes
+from headway.llm.words import distinct, mixed, runs, word_hashes
 
 WORDS = 5
 PERCENT = 80
@@ -41,7 +42,12 @@ FREQUENT = 200_000
 def shingle_sets(texts) -> Iterator[np.ndarray]:
     """The distinct runs of ``WORDS`` words of each text, as sorted hashes."""
     for words in word_hashes(texts):
-        yield np.unique(runs(words, WORDS))
+        yield distinct(runs(words, WORDS))
+
+
+def needed(n):
+    """Of ``n`` runs in a fixed order, so many first ones include one that a similar set has: 1 more than it can miss."""
+    return n - (PERCENT * n + 99) // 100 + 1
 
 
 def frequent_runs(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +68,7 @@ def frequent_runs(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, same`` (equal for equal sets) and ``rare``, the runs of which a similar set shares one."""
+    """``doc_id, n_shingles, same`` (equal for equal sets) and ``rare``, the rarest runs, rarest first."""
     sent = docs.sparkSession.sparkContext.broadcast(frequent_runs(docs))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +82,7 @@ def document_sets(docs: DataFrame) -> DataFrame:
                 if len(frequent) and n:
                     at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
                     s = s[np.argsort(np.where(frequent[at] == s, power[at], 0), kind="stable")]
-                rare.append(s[: n - (PERCENT * n + 99) // 100 + 1 if n else 0])
+                rare.append(s[: needed(n) * 3 // 2])
             ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
             flat = np.concatenate(rare) if rare else np.empty(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
@@ -140,12 +146,24 @@ def link_groups(sets: DataFrame) -> DataFrame:
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``)."""
     sets = written(document_sets(docs), "sets")
-    # Neighbours among the classes that share a rare run; all of a run's classes hang together through them.
-    before = F.lag("same").over(Window.partitionBy("run").orderBy("same"))
-    shared = sets.select("same", F.explode("rare").alias("run")).select("same", before.alias("before")).where("before <> same")
-    groups = components(shared.select(F.col("before").alias("a"), F.col("same").alias("b")))
-    classes = sets.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("id"))
-    wanted = classes.join(groups, F.col("same") == groups["id"]).select(classes["id"], F.col("component").alias("group"))
+    classes = sets.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"))
+    classes = written(classes, "classes")
+    # The shown runs that other classes have too.  Copies fall together after the shuffle, where it costs no other one.
+    shown = sets.where("n_shingles > 0").select("same", F.posexplode("rare").alias("place", "run"))
+    shown = shown.repartition("run").groupBy("run", "same").agg(F.min("place").alias("place"))
+    next_to = Window.partitionBy("run").orderBy("same")
+    others = F.lag("same").over(next_to).isNotNull() | F.lead("same").over(next_to).isNotNull()
+    shared = written(shown.select("same", "run", "place", others.alias("others")).where("others").drop("others"), "shared")
+    can_miss = F.col("n") - F.ceil(F.col("n") * PERCENT / 100)
+    n_shown = F.floor((can_miss + 1) * 3 / 2)
+    alive = shared.groupBy("same").count().join(classes, "same").where(F.least(n_shown, "n") - F.col("count") <= can_miss)
+    alive = written(alive.select("same", "id", "n"), "candidates")
+    # Neighbours among the classes that share a run; all of a run's classes hang together through them.
+    close = shared.join(alive, "same").where(F.col("place") <= can_miss).select("run", "same")
+    close = close.select("same", F.lag("same").over(next_to).alias("before")).where("before IS NOT NULL")
+    groups = components(close.select(F.col("before").alias("a"), F.col("same").alias("b")))
+    wanted = alive.select("same", F.col("id").alias("doc")).join(groups, F.col("same") == groups["id"])
+    wanted = wanted.select(F.col("doc").alias("id"), F.col("component").alias("group"))
     wanted = written(wanted, "wanted")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +174,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("id")).select("group", "id", "text")
     members = written(texts.mapInArrow(read, "group long, id long, runs binary").dropDuplicates(["id"]), "members")
     parts = components(link_groups(members))
-    found = written(classes.join(parts, "id", "left").select("same", F.coalesce("component", "id").alias("component_id")), "classes")
+    found = written(classes.drop("n").join(parts, "id", "left").select("same", F.coalesce("component", "id").alias("component_id")), "classes")
     # Without runs there is no class.
     return (
         sets.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same")).alias("same"))

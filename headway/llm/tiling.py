@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm.words import runs, word_hashes
+from headway.llm.words import distinct, runs, word_hashes
 
 SEED = 5
 COVERAGE = 0.5
@@ -84,7 +84,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
         # The items' seeds by length: all have ``seed`` words but those of shorter items.
         seeds = {}
         for n in sorted({min(seed, len(h)) for _, h in items}):
-            group = [(k, np.unique(runs(h, n))) for k, (_, h) in enumerate(items) if min(seed, len(h)) == n]
+            group = [(k, distinct(runs(h, n))) for k, (_, h) in enumerate(items) if min(seed, len(h)) == n]
             joined, owner = np.concatenate([s for _, s in group]), np.repeat([k for k, _ in group], [len(s) for _, s in group])
             order = np.argsort(joined, kind="stable")
             seeds[n] = joined[order], owner[order]
@@ -97,7 +97,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
                 for row, words in enumerate(word_hashes(t.as_py() for t in batch.column(1))):
                     for n, (hashes, owner) in seeds.items():
                         own = runs(words, n) if len(words) >= n else np.empty(0, np.uint64)
-                        own = np.unique(own[hashes[np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)] == own])
+                        own = distinct(own[hashes[np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)] == own])
                         if not len(own):
                             continue
                         for k in np.unique(owner[np.isin(hashes, own)]):

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm.words import LETTERS, word_hashes
+from headway.llm.words import LETTERS, distinct, word_hashes
 
 SAMPLE = 20_000
 LEAST_DOCS = 5
@@ -113,7 +113,7 @@ def learn_grades(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE) -> Gr
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(wanted[i.as_py()], t.as_py()) for i, t in zip(*batch.columns, strict=True) if i.as_py() in wanted]
-            words = [np.unique(h).tobytes() for h in word_hashes((t for _, t in rows), LETTERS)]
+            words = [distinct(h).tobytes() for h in word_hashes((t for _, t in rows), LETTERS)]
             yield pa.RecordBatch.from_arrays([pa.array([g for g, _ in rows], pa.int32()), pa.array(words, pa.binary())], ["grade", "words"])
 
     rows = sorted((g, bytes(w)) for g, w in docs.select("doc_id", "text").mapInArrow(read, "grade int, words binary").collect())

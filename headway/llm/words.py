@@ -114,3 +114,9 @@ def runs(words: np.ndarray, n: int) -> np.ndarray:
     for i in range(n):
         total = total * _STEP + words[i : i + len(total)]
     return mixed(total)
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    hashes = np.sort(hashes)
+    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])] if len(hashes) else hashes
