@@ -22,8 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.llm.components import components
@@ -37,6 +36,7 @@ LEAF = 512
 # Runs in so many documents of one batch are candidates for the list of frequent runs, which is this long.
 OFTEN = 8
 FREQUENT = 200_000
+FILTER_BITS = 1 << 23
 
 
 def shingle_sets(texts) -> Iterator[np.ndarray]:
@@ -143,6 +143,27 @@ def link_groups(sets: DataFrame) -> DataFrame:
     return written(links.unionByName(_linked(across, "group", "low", "high")), "links")
 
 
+def filter_place(column: str) -> Column:
+    """Where an id stands in the filter."""
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A filter of fixed size that is true at the places of all ``ids`` (column ``id``), and seldom elsewhere.
+
+    It spares a join most of the texts that have no match; should it fill up, the join still sorts them out.
+    """
+    place = filter_place("id")
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    out = np.zeros(FILTER_BITS + (1 << 15), bool)
+    for bucket, found in ids.groupBy(F.bitmap_bucket_number(place)).agg(bits).collect():
+        # Buckets hold 2**15 places; the first one starts at place 1.
+        at = (bucket - 1 << 15) + 1 if bucket else 0
+        flags = np.unpackbits(np.frombuffer(bytes(found), np.uint8), bitorder="little").astype(bool)
+        out[at : at + len(flags)] |= flags[: len(out) - at]
+    return out
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``)."""
     sets = written(document_sets(docs), "sets")
@@ -166,13 +187,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     wanted = wanted.select(F.col("doc").alias("id"), F.col("component").alias("group"))
     wanted = written(wanted, "wanted")
 
+    maybe = id_filter(wanted)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(t.as_py() for t in batch.column(2))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.binary())], ["group", "id", "runs"])
+            batch = batch.filter(pa.array(maybe[batch.column(2).to_numpy()]))
+            found = [s.tobytes() for s in shingle_sets(t.as_py() for t in batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "runs"])
 
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("id")).select("group", "id", "text")
-    members = written(texts.mapInArrow(read, "group long, id long, runs binary").dropDuplicates(["id"]), "members")
+    read_sets = docs.select("doc_id", "text", filter_place("doc_id").alias("place")).mapInArrow(read, "doc_id long, runs binary")
+    members = read_sets.join(wanted, F.col("doc_id") == F.col("id")).select("group", "id", "runs").dropDuplicates(["id"])
+    members = written(members, "members")
     parts = components(link_groups(members))
     found = written(classes.drop("n").join(parts, "id", "left").select("same", F.coalesce("component", "id").alias("component_id")), "classes")
     # Without runs there is no class.
