@@ -75,7 +75,8 @@ def scan_unseen(texts: DataFrame, rules: tuple[Rule, ...] = RULES, ledger: DataF
     # For each rule that occurs: the gaps before the matches, and the matches.
     hits = []
     for rule in rules:
-        pattern = F.lit(f"(?s)(.*?)({rule.pattern})")
+        # Anchored where the last match ended, or the rest after it would be searched from every position.
+        pattern = F.lit(rf"(?s)\G(.*?)({rule.pattern})")
         occurs = F.array_contains("due", rule.kind) & F.col("text").rlike(rule.pattern)
         matches = F.regexp_extract_all("text", pattern, 2)
         values = F.regexp_extract_all("text", pattern, 3) if rule.has_value else matches
