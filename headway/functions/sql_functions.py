@@ -59,7 +59,7 @@ def register_sql_functions(spark: SparkSession, arrivals: DataFrame, routes: Dat
         f"RETURN SELECT * FROM {ROUTE_HEALTH_VIEW} WHERE rid IS NULL OR route_id = rid"
     )
     per_hour_stop = measures_by(arrivals, [F.hour("scheduled_time").alias("hour"), "stop_id"])
-    reports.worst_stops_every_hour_from_measures(per_hour_stop, stops, limit=1 << 30).createOrReplaceTempView(
+    reports.worst_stops_every_hour_from_measures(per_hour_stop, stops, limit=None).createOrReplaceTempView(
         STOP_HOUR_VIEW
     )
     spark.sql(

@@ -58,9 +58,9 @@ def to_int_sql(col: str) -> str:
 
 
 def coordinate_ok_sql(col: str) -> str:
-    """SQL text: NULL, empty, or a decimal number with absolute value below 10000."""
+    """SQL text: NULL, empty, or a decimal number that rounds to an absolute value below 10000."""
     t = strip_sql(col)
-    number = f"rlike({t}, {sql_literal(DECIMAL_TEXT)}) AND abs(try_cast({t} AS DECIMAL(38,24))) < 10000"
+    number = f"rlike({t}, {sql_literal(DECIMAL_TEXT)}) AND abs(round(try_cast({t} AS DECIMAL(38,24)), 6)) < 10000"
     return f"({col} IS NULL OR {col} = '' OR coalesce({number}, false))"
 
 
@@ -69,7 +69,7 @@ def coordinate_sql(col: str) -> str:
     t = strip_sql(col)
     return (
         f"CASE WHEN {col} IS NULL OR {col} = '' THEN NULL "
-        f"ELSE CAST(round(try_cast({t} AS DECIMAL(38,24)), 6) AS DECIMAL(10,6)) END"
+        f"ELSE try_cast(round(try_cast({t} AS DECIMAL(38,24)), 6) AS DECIMAL(10,6)) END"
     )
 
 

@@ -89,12 +89,14 @@ def propagation_all(arrivals: DataFrame, min_delayed: int = 3) -> DataFrame:
 
     For ordinary trips the qualifying count and the previous delay are two
     windows over the same trip partitioning, so those rows are shuffled once.
+    No very large trip goes there, whether it qualifies or not.
     """
     stats = trip_stats(arrivals).persist()
     try:
         total = stats.agg(F.expr("sum(rows) AS n")).first()["n"] or 0
-        big = stats.where((F.col("rows") > hot_threshold(total)) & (F.col("delayed") > min_delayed))
-        hot = [r["trip_id"] for r in big.select("trip_id").collect()]
+        big = stats.where(F.col("rows") > hot_threshold(total)).select("trip_id", "delayed").collect()
+        hot = [r["trip_id"] for r in big]
+        qualifying = [r["trip_id"] for r in big if r["delayed"] > min_delayed]
     finally:
         stats.unpersist()
     rows = arrivals.where(F.col("trip_id").isNotNull())
@@ -105,8 +107,8 @@ def propagation_all(arrivals: DataFrame, min_delayed: int = 3) -> DataFrame:
         ordinary = rows
     counted = ordinary.withColumn("_delayed", F.count_if(F.col("is_delayed")).over(Window.partitionBy("trip_id")))
     with_prev = _lag_in_trip(counted).where(F.col("_delayed") > min_delayed).drop("_delayed")
-    if hot:
-        chunked = _lag_in_chunks(rows.join(hot_ids, "trip_id", "left_semi"))
+    if qualifying:
+        chunked = _lag_in_chunks(rows.where(F.col("trip_id").isin(qualifying)))
         with_prev = with_prev.unionByName(chunked.select(*with_prev.columns))
     return with_prev.withColumn("delay_change", F.col("delay_seconds") - F.col("prev_stop_delay")).select(*OUTPUT)
 

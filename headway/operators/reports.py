@@ -86,8 +86,8 @@ def worst_routes(arrivals: DataFrame, routes: DataFrame, min_arrivals: int = 10,
     return worst_routes_from_measures(measures_by(arrivals, ["route_id"]), routes, min_arrivals, limit)
 
 
-def route_rank_in_type_from_measures(per_route: DataFrame, routes: DataFrame, min_arrivals: int = 5, limit: int = 30) -> DataFrame:
-    """Routes ranked by mean delay (whole seconds) within their route type."""
+def route_ranking_by_type_from_measures(per_route: DataFrame, routes: DataFrame, min_arrivals: int = 5) -> DataFrame:
+    """Every busy route with its rank by mean delay (whole seconds) within its route type."""
     joined = per_route.where(F.col("arrivals") > min_arrivals).join(routes, "route_id")
     shaped = joined.select(
         "route_id",
@@ -99,6 +99,17 @@ def route_rank_in_type_from_measures(per_route: DataFrame, routes: DataFrame, mi
     )
     in_type = Window.partitionBy("route_type").orderBy(F.col("_mean0").desc_nulls_first())
     ranked = shaped.withColumn("delay_rank_in_type", F.rank().over(in_type).cast("bigint"))
+    return ranked.drop("_mean0")
+
+
+def route_ranking_by_type(arrivals: DataFrame, routes: DataFrame, min_arrivals: int = 5) -> DataFrame:
+    """Rank of each busy route by mean delay within its route type: all types and all ranks."""
+    return route_ranking_by_type_from_measures(measures_by(arrivals, ["route_id"]), routes, min_arrivals)
+
+
+def route_rank_in_type_from_measures(per_route: DataFrame, routes: DataFrame, min_arrivals: int = 5, limit: int = 30) -> DataFrame:
+    """The first ``limit`` rows of the ranking, by type and rank."""
+    ranked = route_ranking_by_type_from_measures(per_route, routes, min_arrivals)
     top = ranked.orderBy(
         F.col("route_type").asc_nulls_last(), F.col("delay_rank_in_type").asc(), F.col("route_id").asc()
     ).limit(limit)
@@ -298,13 +309,15 @@ def worst_stops_at_hour(
 
 
 def worst_stops_every_hour_from_measures(
-    per_hour_stop: DataFrame, stops: DataFrame, min_arrivals: int = 3, limit: int = 10
+    per_hour_stop: DataFrame, stops: DataFrame, min_arrivals: int = 3, limit: int | None = 10
 ) -> DataFrame:
-    """For each hour of day, the ``limit`` worst busy stops.  ``per_hour_stop`` has
+    """For each hour of day, the ``limit`` worst busy stops (all if None).  ``per_hour_stop`` has
     an int ``hour`` column and measures per (hour, stop)."""
     shaped = _worst_stops_shape(per_hour_stop, stops, min_arrivals)
     order = Window.partitionBy("hour").orderBy(F.col("avg_delay_mins").desc_nulls_first(), F.col("stop_id").asc())
-    ranked = shaped.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= limit)
+    ranked = shaped.withColumn("_rank", F.row_number().over(order))
+    if limit is not None:
+        ranked = ranked.where(F.col("_rank") <= limit)
     return ranked.orderBy("hour", "_rank").drop("_rank")
 
 

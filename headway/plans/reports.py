@@ -20,6 +20,11 @@ def hourly_delay_pattern(spark: SparkSession, root: str) -> DataFrame:
     return reports.hourly_delay_pattern(tables.arrivals(spark, root))
 
 
+def route_ranking_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Every busy route's rank by mean delay within its route type."""
+    return reports.route_ranking_by_type(tables.arrivals(spark, root), tables.routes(spark, root))
+
+
 def route_rank_in_type(spark: SparkSession, root: str) -> DataFrame:
     """Routes ranked by mean delay within their type; the first 30."""
     return reports.route_rank_in_type(tables.arrivals(spark, root), tables.routes(spark, root))

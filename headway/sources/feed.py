@@ -155,16 +155,17 @@ def read_feed_table(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return read_table(spark, root, f"feed_{feed}", feed_schema(feed))
 
 
-# A quoted CSV field (quotes inside escaped by doubling), removed before the
-# field separators of a line are counted.
-_QUOTED_FIELD = r'"([^"]|"")*"'
+# A quoted part of a CSV line, removed before the line's field separators are
+# counted.  A doubled quote ends one part and begins the next, so no repeated
+# group is needed, which would exhaust the stack on long fields.
+_QUOTED_FIELD = r'"[^"]*"'
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every text line of the file(s) with its 1-based line number in its file.
 
     Spark reads a file as several splits; each line gets its index within its
-    split, and the per-split line counts (one small row per split, broadcast)
+    split, and the per-split line counts (one small row per split)
     give the lines before it."""
     tagged = spark.read.text(path).select(
         "value",
@@ -177,7 +178,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     offsets = splits.select(
         "_file", "_split", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")
     )
-    numbered = tagged.join(F.broadcast(offsets), ["_file", "_split"])
+    numbered = tagged.join(offsets, ["_file", "_split"])
     line_no = (F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(1)).cast("bigint")
     return numbered.select(line_no.alias("line_no"), "value")
 
