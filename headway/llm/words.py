@@ -41,6 +41,13 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def unmixed(h: np.ndarray) -> np.ndarray:
+    """What ``mixed`` made ``h`` from."""
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
+    h = (h ^ (h >> np.uint64(29)) ^ (h >> np.uint64(58))) * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
+    return h ^ (h >> np.uint64(32))
+
+
 def _block(raw: np.ndarray, begins: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word in a block; ``begins``: where its texts begin."""
     word = kind[raw]
