@@ -2,7 +2,8 @@
 
 A table that several later steps read is written once as Parquet, so that the
 steps share the work and a lost executor costs no recomputation of what came
-before it.  The files go when the session's JVM ends.
+before it.  Spark's shuffle files go as soon as the table is there, the table when
+the session's JVM ends.
 """
 
 from __future__ import annotations
@@ -11,12 +12,19 @@ from pyspark.sql import DataFrame
 
 from headway.plans.workspace import run_folder
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` stored in a folder of its own, and read back."""
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, True)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
