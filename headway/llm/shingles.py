@@ -7,8 +7,9 @@
    classes that share such a run, directly or through others, stay together and no link leaves a group.
    Counting which runs are frequent lets quoted passages come last, so that they do not join groups.
 3. Each group's sets go through a signature tree.  Groups larger than a leaf are dealt out over
-   leaves; then one set of each component and leaf is compared; and only groups still in several
-   components have their leaves compared pairwise.
+   leaves; then one set of each component and leaf is compared.  Of what is left, only classes that
+   share enough of their rarest runs with other components go on, in new and smaller groups, whose
+   leaves are compared pairwise.
 
 Nothing is capped: the order of runs changes the work, not the result.  Sets are compared by 64-bit
 hashes of their runs.  Texts with fewer than five words are one run; null texts and texts without
@@ -17,7 +18,7 @@ words have no run and link with nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,8 @@ LEAF = 512
 OFTEN = 8
 FREQUENT = 200_000
 FILTER_BITS = 1 << 23
+# So many texts have their runs in memory at a time.
+SLICE = 512
 
 
 def shingle_sets(texts) -> Iterator[np.ndarray]:
@@ -67,35 +70,48 @@ def frequent_runs(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return run[order], np.log2(np.maximum(top["n"].to_numpy(float), 1)).astype(np.int64)[order]
 
 
+def _same(s: np.ndarray) -> np.int64:
+    """A hash of the whole set ``s``."""
+    return mixed(np.array([mixed(s ^ np.uint64(len(s))).sum(dtype=np.uint64)])).view(np.int64)[0]
+
+
 def document_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, same`` (equal for equal sets) and ``rare``, the rarest runs, rarest first."""
+    """``doc_id, n_shingles, same`` (equal for equal sets)."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(len(s), _same(s)) for s in shingle_sets(t.as_py() for t in batch.column(1))]
+            size, same = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(same)], ["doc_id", "n_shingles", "same"])
+
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, same long")
+
+
+def shown_runs(docs: DataFrame, maybe: np.ndarray) -> DataFrame:
+    """``run, same, first`` for the rarest runs of the documents that the filter ``maybe`` lets through.
+
+    ``first`` marks those of which a similar set has at least one.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(frequent_runs(docs))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, power = sent.value
         for batch in batches:
-            size, same, rare = [], [], []
-            for s in shingle_sets(t.as_py() for t in batch.column(1)):
-                n = len(s)
-                size.append(n)
-                same.append(mixed(np.array([mixed(s ^ np.uint64(n)).sum(dtype=np.uint64)]))[0])
-                if len(frequent) and n:
-                    at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
-                    s = s[np.argsort(np.where(frequent[at] == s, power[at], 0), kind="stable")]
-                rare.append(s[: needed(n) * 3 // 2])
-            ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
-            flat = np.concatenate(rare) if rare else np.empty(0, np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(size, pa.int64()),
-                    pa.array(np.array(same, np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(ends, pa.array(flat.view(np.int64))),
-                ],
-                ["doc_id", "n_shingles", "same", "rare"],
-            )
-
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, same long, rare array<long>")
+            batch = batch.filter(pa.array(maybe[batch.column(1).to_numpy()]))
+            for at in range(0, len(batch), SLICE):
+                run, same, first = [], [], []
+                for s in shingle_sets(t.as_py() for t in batch.column(0)[at : at + SLICE]):
+                    same_set, n = _same(s), len(s)
+                    if len(frequent) and n:
+                        near = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
+                        s = s[np.argsort(np.where(frequent[near] == s, power[near], 0), kind="stable")]
+                    run.append(s[: needed(n) * 3 // 2].copy())
+                    same.append(np.full(len(run[-1]), same_set))
+                    first.append(np.arange(len(run[-1])) < needed(n))
+                columns = [np.concatenate(run).view(np.int64), np.concatenate(same), np.concatenate(first)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "same", "first"])
+
+    return docs.select("text", filter_place("doc_id").alias("place")).mapInArrow(read, "run long, same long, first boolean")
 
 
 def _link(rows: pd.DataFrame) -> pd.DataFrame:
@@ -111,8 +127,11 @@ def _linked(sets: DataFrame, *by: str) -> DataFrame:
     return sets.groupBy(*by).applyInPandas(_link, "a long, b long")
 
 
-def link_groups(sets: DataFrame) -> DataFrame:
-    """Links (``a, b``) that connect all similar sets of each group; ``sets`` is a stored table (``group, id, runs``)."""
+def link_groups(sets: DataFrame, regroup: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (``a, b``) that connect all similar sets of each group; ``sets`` is a stored table (``group, id, runs``).
+
+    ``regroup`` takes the components found so far (``id, part``) and groups anew what can still be linked across them.
+    """
     sizes = sets.groupBy("group").count().select("group", F.ceil(F.col("count") / LEAF).alias("leaves"))
     sizes = written(sizes, "groups")
     leaf = F.pmod(F.xxhash64("id"), F.col("leaves")).alias("leaf")
@@ -134,15 +153,42 @@ def link_groups(sets: DataFrame) -> DataFrame:
     few = written(rows.join(few, "id"), "representatives")
     few = few.drop("leaves", "leaf").join(few.groupBy("group").agg(F.ceil(F.count("*") / LEAF).alias("leaves")), "group")
     links = written(links.unionByName(_linked(few.select("*", leaf), "group", "leaf")), "links")
-    # What is left: groups in several components, every leaf against every other.
+    # What may still have a partner in another component, in new groups: every leaf against every other and itself.
     rows = with_parts(links)
-    open_groups = rows.groupBy("group").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("group")
-    pairs = F.explode(F.filter(F.sequence(F.lit(0).cast("long"), F.col("leaves") - 1), lambda i: i != F.col("leaf")))
-    across = rows.join(open_groups, "group").select("group", "id", "part", "runs", "leaf", pairs.alias("other"))
+    left = written(rows.select("id", "part", "runs").join(regroup(rows.select("id", "part")), "id"), "left")
+    left = left.join(left.groupBy("group").agg(F.ceil(F.count("*") / LEAF).alias("leaves")), "group")
+    pairs = F.explode(F.sequence(F.lit(0).cast("long"), F.col("leaves") - 1))
+    across = left.select("group", "id", "part", "runs", leaf, pairs.alias("other"))
     across = across.select("group", "id", "part", "runs", F.least("leaf", "other").alias("low"), F.greatest("leaf", "other").alias("high"))
     return written(links.unionByName(_linked(across, "group", "low", "high")), "links")
 
 
+def _with_partners(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Those ``classes`` (``same, id, n``) with enough of their shown runs in ``shared`` to have a similar one."""
+    can_miss = F.col("n") - F.ceil(F.col("n") * PERCENT / 100)
+    counted = shared.groupBy("same").count().join(classes, "same")
+    return counted.where(F.least(F.floor((can_miss + 1) * 3 / 2), "n") - F.col("count") <= can_miss).select("same", "id", "n")
+
+
+def _groups(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """``id, group`` of the ``classes`` that hang together through the first of their runs."""
+    next_to = Window.partitionBy("run").orderBy("same")
+    close = shared.where("first").join(classes, "same").select("same", F.lag("same").over(next_to).alias("before"))
+    groups = components(close.where("before IS NOT NULL").select(F.col("before").alias("a"), F.col("same").alias("b")))
+    return classes.select("same", F.col("id").alias("doc")).join(groups, F.col("same") == groups["id"]).select(F.col("doc").alias("id"), F.col("component").alias("group"))
+
+
+def _regrouped(shared: DataFrame, classes: DataFrame, parts: DataFrame) -> DataFrame:
+    """New groups (``id, group``) of the classes that can be similar to one of another component (``parts``: ``id, part``).
+
+    Only runs that several components show count now, so quoted passages no longer hold a group together.
+    """
+    shown = written(shared.join(classes.join(parts, "id"), "same").select("run", "same", "first", "part"), "shown")
+    between = shown.groupBy("run").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
+    shown = written(shown.join(between.select("run"), "run"), "between")
+    return _groups(shown, written(_with_partners(shown, classes), "candidates"))
+
+
 def filter_place(column: str) -> Column:
     """Where an id stands in the filter."""
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
@@ -169,23 +215,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = written(document_sets(docs), "sets")
     classes = sets.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"))
     classes = written(classes, "classes")
-    # The shown runs that other classes have too.  Copies fall together after the shuffle, where it costs no other one.
-    shown = sets.where("n_shingles > 0").select("same", F.posexplode("rare").alias("place", "run"))
-    shown = shown.repartition("run").groupBy("run", "same").agg(F.min("place").alias("place"))
+    # The shown runs that other classes have too; the filter lets few copies through.
+    shown = shown_runs(docs, id_filter(classes)).repartition("run").groupBy("run", "same").agg(F.max("first").alias("first"))
     next_to = Window.partitionBy("run").orderBy("same")
     others = F.lag("same").over(next_to).isNotNull() | F.lead("same").over(next_to).isNotNull()
-    shared = written(shown.select("same", "run", "place", others.alias("others")).where("others").drop("others"), "shared")
-    can_miss = F.col("n") - F.ceil(F.col("n") * PERCENT / 100)
-    n_shown = F.floor((can_miss + 1) * 3 / 2)
-    alive = shared.groupBy("same").count().join(classes, "same").where(F.least(n_shown, "n") - F.col("count") <= can_miss)
-    alive = written(alive.select("same", "id", "n"), "candidates")
-    # Neighbours among the classes that share a run; all of a run's classes hang together through them.
-    close = shared.join(alive, "same").where(F.col("place") <= can_miss).select("run", "same")
-    close = close.select("same", F.lag("same").over(next_to).alias("before")).where("before IS NOT NULL")
-    groups = components(close.select(F.col("before").alias("a"), F.col("same").alias("b")))
-    wanted = alive.select("same", F.col("id").alias("doc")).join(groups, F.col("same") == groups["id"])
-    wanted = wanted.select(F.col("doc").alias("id"), F.col("component").alias("group"))
-    wanted = written(wanted, "wanted")
+    shared = written(shown.withColumn("others", others).where("others").drop("others"), "shared")
+    alive = written(_with_partners(shared, classes), "candidates")
+    wanted = written(_groups(shared, alive), "wanted")
 
     maybe = id_filter(wanted)
 
@@ -198,7 +234,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     read_sets = docs.select("doc_id", "text", filter_place("doc_id").alias("place")).mapInArrow(read, "doc_id long, runs binary")
     members = read_sets.join(wanted, F.col("doc_id") == F.col("id")).select("group", "id", "runs").dropDuplicates(["id"])
     members = written(members, "members")
-    parts = components(link_groups(members))
+    parts = components(link_groups(members, lambda found: _regrouped(shared, alive, found)))
     found = written(classes.drop("n").join(parts, "id", "left").select("same", F.coalesce("component", "id").alias("component_id")), "classes")
     # Without runs there is no class.
     return (
