@@ -105,7 +105,7 @@ def shown_runs(docs: DataFrame, maybe: np.ndarray) -> DataFrame:
                     if len(frequent) and n:
                         near = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
                         s = s[np.argsort(np.where(frequent[near] == s, power[near], 0), kind="stable")]
-                    run.append(s[: needed(n) * 3 // 2].copy())
+                    run.append(s[: (needed(n) * 3 + 1) // 2].copy())
                     same.append(np.full(len(run[-1]), same_set))
                     first.append(np.arange(len(run[-1])) < needed(n))
                 columns = [np.concatenate(run).view(np.int64), np.concatenate(same), np.concatenate(first)]
@@ -167,7 +167,7 @@ def _with_partners(shared: DataFrame, classes: DataFrame) -> DataFrame:
     """Those ``classes`` (``same, id, n``) with enough of their shown runs in ``shared`` to have a similar one."""
     can_miss = F.col("n") - F.ceil(F.col("n") * PERCENT / 100)
     counted = shared.groupBy("same").count().join(classes, "same")
-    return counted.where(F.least(F.floor((can_miss + 1) * 3 / 2), "n") - F.col("count") <= can_miss).select("same", "id", "n")
+    return counted.where(F.least(F.ceil((can_miss + 1) * 3 / 2), "n") - F.col("count") <= can_miss).select("same", "id", "n")
 
 
 def _groups(shared: DataFrame, classes: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def test_similar_documents_match_all_pairs(spark, monkeypatch, leaf):
     monkeypatch.setattr(shingles, "LEAF", leaf)
     rng = np.random.default_rng(2)
     base = [[f"w{n}" for n in rng.integers(0, 500, 60)] for _ in range(4)]
-    texts = [None, "", "a b", "A  b", "c"]
+    # The last two share exactly 80% of their runs, and the smaller set may miss none.
+    texts = [None, "", "a b", "A  b", "c", "a b c d e f g h i", "a b c d e f g h"]
     for words in base:
         for k in (0, 1, 1, 2, 6, 9):
             copy = list(words)
