@@ -118,6 +118,18 @@ def test_urls_follow_the_longest_rule(spark):
     assert found[4] == found[5] == ("", "", None, "allow")
 
 
+def test_hosts_with_far_more_junk_than_the_crawl_are_blocked(spark):
+    # Invented pages: two in five of the bad domain's are junk, and one in forty of the others'.
+    fine, junk = "<p>fine words here</p>", "BUY!! NOW!! WIN!! "
+    hosts = [(f"www.good{i}.net", 1) for i in range(20)] + [("a.bad.net", 16), ("b.bad.net", 16)]
+    rows = [(f"http://{host}/{i}", junk if i < n else fine) for host, n in hosts for i in range(40)]
+    rows += [("http://new.bad.net/", None), ("http://new.good1.net/", None), ("http://other.org/", None)] + [("no url", junk)] * 9
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    found = urls.judge_urls(pages, rules=()).groupBy("host").agg(F.collect_set("verdict").alias("v"), F.count("*").alias("n")).collect()
+    assert {r.host for r in found if r.v == ["block"]} == {"a.bad.net", "b.bad.net", "new.bad.net"}
+    assert sum(r.n for r in found if r.v == ["allow"]) == len(rows) - 81
+
+
 def test_language_of_texts_without_letters_or_labels(spark):
     docs = spark.createDataFrame([(1, "12 !"), (2, None), (3, "words")], "doc_id long, text string")
     assert {r.lang_pred for r in language_id.identify(docs, [], None).collect()} == {"und"}
