@@ -12,8 +12,8 @@ link allows.
 * Exact copies are compared once, for all of them, and counted with their number.
 * A cell's members and visitors are dealt out in blocks of bounded size, and a task returns counts and a spanning
   forest of its links, not the links, so crowded cells cost no more memory than others.
-* Vectors link only within equal labels.  Null labels, and vectors that are null, empty, zero, of another length than
-  most, or hold null or non-finite numbers, link with nothing.
+* Vectors link only within equal labels and lengths; each length has an index of its own.  Null labels, and vectors that
+  are null, empty, zero, or hold null or non-finite numbers, link with nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -148,26 +149,15 @@ def compare(least: float):
     return run
 
 
-def link_vectors(rows: DataFrame, least: float = 0.93, per_cell: int = PER_CELL, recall: float = RECALL) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row of ``rows`` (``vec_id, embedding, label``)."""
-    keys = [F.xxhash64(F.lit(i), "embedding").alias(f"key{i}") for i in (1, 2)]
-    same = ["label", "key1", "key2"]
-    fit = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    usable = rows.where(F.col("label").isNotNull() & fit).select("vec_id", "label", *keys, "embedding")
-    classes = written(
-        usable.groupBy(*same).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")), "vectors"
-    )
-    nothing = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sizes = classes.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if sizes is None or sizes["size"] < 2:
-        return nothing
-    size, n = sizes
-    classes = classes.where(F.size("embedding") == size)
+def _links(classes: DataFrame, size: int, n: int, least: float, per_cell: int, recall: float) -> DataFrame:
+    """``id, links, root`` for the ``n`` different vectors of length ``size``: counts of links, and neighbours in a spanning forest."""
 
     def unit(column: pa.Array) -> np.ndarray:
         x = column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, size)
         # Divided by the largest number first, so that the squares neither overflow nor vanish.
         x = x / np.abs(x).max(axis=1, keepdims=True)
+        # The index needs two halves.
+        x = np.pad(x, ((0, 0), (0, 1))) if size == 1 else x
         return x / np.linalg.norm(x, axis=1, keepdims=True)
 
     sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("embedding").toArrow()
@@ -211,9 +201,28 @@ def link_vectors(rows: DataFrame, least: float = 0.93, per_cell: int = PER_CELL,
     )
     visitors = visitors.toDF(*visitors.columns)  # columns of its own, as both sides come from one table
     by = ["label", "cell", "member_blocks", "visitor_blocks"]
-    found = written(
+    return written(
         members.groupBy(*by).cogroup(visitors.groupBy(*by)).applyInPandas(compare(least), "id long, links long, root long"), "found"
     )
+
+
+def link_vectors(rows: DataFrame, least: float = 0.93, per_cell: int = PER_CELL, recall: float = RECALL) -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for every row of ``rows`` (``vec_id, embedding, label``)."""
+    keys = [F.xxhash64(F.lit(i), "embedding").alias(f"key{i}") for i in (1, 2)]
+    same = ["label", "key1", "key2"]
+    fit = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
+    usable = rows.where(F.col("label").isNotNull() & fit).select("vec_id", "label", *keys, "embedding")
+    classes = written(
+        usable.groupBy(*same).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")), "vectors"
+    )
+    nothing = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    sizes = classes.groupBy(F.size("embedding").alias("size")).count().collect()
+    if not sizes:
+        return nothing
+    found = reduce(
+        DataFrame.unionByName,
+        [_links(classes.where(F.size("embedding") == size), size, n, least, per_cell, recall) for size, n in sizes],
+    )
     parts = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     per_class = (
         classes.select(*same, "id", "copies")
@@ -227,7 +236,7 @@ def link_vectors(rows: DataFrame, least: float = 0.93, per_cell: int = PER_CELL,
         F.coalesce("component", "id").alias("component_id"),
     )
     # Each row is in one of the two parts, so repeated ids are not multiplied.
-    alone = rows.where(~F.coalesce(F.col("label").isNotNull() & fit & (F.size("embedding") == size), F.lit(False)))
+    alone = rows.where(~F.coalesce(F.col("label").isNotNull() & fit, F.lit(False)))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id")).unionByName(
         alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     )

@@ -107,6 +107,13 @@ def test_vector_links_match_all_pairs(spark):
     assert found == expected | {r[0]: 0 for r in odd}
 
 
+def test_vectors_of_every_length_link_among_themselves(spark):
+    rows = [(i, [1.0, 2.0, 3.0], 1) for i in range(3)] + [(10, [1.0, 2.0], 1), (11, [1.0, 2.1], 1), (12, [1.0, 2.0], 1), (20, [1.0], 1), (21, [3.0], 1), (22, [-1.0], 1)]
+    found = vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    expected = {0: (2, 0), 1: (2, 0), 2: (2, 0), 10: (2, 10), 11: (2, 10), 12: (2, 10), 20: (1, 20), 21: (1, 20), 22: (0, 22)}
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == expected
+
+
 def test_urls_follow_the_longest_rule(spark):
     cases = ["http://A.Example.org/es/x?q", "https://example.org/en/15", "http://x.com/de/", "http://notcom/fr/", "nothing", None]
     pages = spark.createDataFrame([(i, u, "<p>fine words here</p>") for i, u in enumerate(cases)], "page_id long, url string, html string")
