@@ -33,8 +33,22 @@ def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["_found"], "left_anti")
 
 
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    """The row with the smallest id of each group of near copies, told apart by row numbers as ids repeat."""
+    rows = scratch.written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = shingles.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    found = found.select(F.col("doc_id").alias("_row"), (F.col("n_shingles") > 0).alias("words"), "component_id")
+    # Texts without words are copies only under the same id.
+    group = F.when(F.col("words"), F.col("component_id")).otherwise(F.col("doc_id"))
+    first = rows.select("_row", "doc_id").join(found, "_row").groupBy("words", group).agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+    kept = scratch.written(first.select(F.col("first._row").alias("_kept")), "kept")
+    return rows.join(kept, rows["_row"] == kept["_kept"], "left_semi").select(*docs.columns)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps one document of each group that near copies connect."""
+    """Keeps one row of each group that near copies connect, also where rows repeat an id."""
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _one_row_each(docs)
     return _without(docs, shingles.similar_documents(docs).where("component_id <> doc_id"))
 
 

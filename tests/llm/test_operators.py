@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from headway.llm import chat, language_id, mixing, secret_scan, shingles, tiling, urls, vectors
 from headway.llm.components import components
 
@@ -86,6 +87,12 @@ def test_similar_documents_match_all_pairs(spark, monkeypatch, leaf):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_stays_of_near_copies_that_repeat_an_id(spark):
+    rows = [(7, "a b c d e f", "s")] * 3 + [(7, "other words", "s"), (5, "other words", "s"), (8, None, "s"), (8, None, "s"), (9, None, "s")]
+    kept = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(5, "other words"), (7, "a b c d e f"), (8, ""), (9, "")]
+
+
 def test_contaminated_documents_and_short_items(spark):
     items = spark.createDataFrame([(1, "a b c d e f g h i j"), (2, "x y"), (3, None)], "item_id long, text string")
     docs = [(1, "q f g h i j q a b c d e q", "s"), (2, "a b c d q e f g h", "s"), (3, "q X  y q", "s"), (4, None, "s")]
