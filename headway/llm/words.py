@@ -65,20 +65,21 @@ def _block(raw: np.ndarray, begins: np.ndarray, kind: np.ndarray) -> tuple[np.nd
 
 
 def _long(raw: bytes, kind: np.ndarray) -> np.ndarray:
-    """Word hashes of one text of any length, in pieces cut at white space."""
-    found, at = [], 0
-    while at < len(raw):
-        piece = raw[at : at + BLOCK_BYTES]
-        if at + len(piece) < len(raw):
-            cut = max(piece.rfind(c) for c in b" \n\t\r\x0b\x0c")
-            if cut < 0:  # one word longer than a block: hashed by its pieces
-                end = min([i for i in (raw.find(c, at) for c in b" \n\t\r\x0b\x0c") if i >= 0], default=len(raw))
-                parts = [_block(np.frombuffer(raw[i : min(end, i + BLOCK_BYTES)], np.uint8), np.zeros(1, int), kind)[1] for i in range(at, end, BLOCK_BYTES)]
+    """Word hashes of one text of any length, in pieces cut between words."""
+    data, found, at = np.frombuffer(raw, np.uint8), [], 0
+    while at < len(data):
+        piece = data[at : at + BLOCK_BYTES]
+        if at + len(piece) < len(data):
+            gaps = np.flatnonzero(~kind[piece])
+            if not len(gaps):  # one word longer than a block: hashed by its pieces
+                later = ((i, np.flatnonzero(~kind[data[i : i + BLOCK_BYTES]])) for i in range(at, len(data), BLOCK_BYTES))
+                end = next((i + int(g[0]) for i, g in later if len(g)), len(data))
+                parts = [_block(data[i : min(end, i + BLOCK_BYTES)], np.zeros(1, int), kind)[1] for i in range(at, end, BLOCK_BYTES)]
                 found.append(runs(np.concatenate(parts), len(parts)))
                 at = end
                 continue
-            piece = piece[: cut + 1]
-        found.append(_block(np.frombuffer(piece, np.uint8), np.zeros(1, int), kind)[1])
+            piece = piece[: gaps[-1] + 1]
+        found.append(_block(piece, np.zeros(1, int), kind)[1])
         at += len(piece)
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 

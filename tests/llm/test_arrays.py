@@ -23,6 +23,13 @@ def test_word_hashes_agree_with_splitting(monkeypatch):
         assert len(set(seen.values())) == len(seen)
 
 
+def test_letters_of_long_texts_without_spaces_keep_their_hashes(monkeypatch):
+    names = ["ab", "cde", "f", "abcdefgh"] * 9
+    expected = [int(next(words.word_hashes([n], words.LETTERS))[0]) for n in names]
+    monkeypatch.setattr(words, "BLOCK_BYTES", 16)
+    assert next(words.word_hashes([",".join(names)], words.LETTERS)).tolist() == expected
+
+
 def test_runs_of_short_texts_are_the_whole_sequence():
     (two,) = words.word_hashes(["a b"])
     assert len(words.runs(two, 5)) == 1
