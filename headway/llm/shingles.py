@@ -194,12 +194,12 @@ def filter_place(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
 
-def id_filter(ids: DataFrame) -> np.ndarray:
+def id_filter(ids: DataFrame, place: Column | None = None) -> np.ndarray:
     """A filter of fixed size that is true at the places of all ``ids`` (column ``id``), and seldom elsewhere.
 
     It spares a join most of the texts that have no match; should it fill up, the join still sorts them out.
     """
-    place = filter_place("id")
+    place = filter_place("id") if place is None else place
     bits = F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
     out = np.zeros(FILTER_BITS + (1 << 15), bool)
     for bucket, found in ids.groupBy(F.bitmap_bucket_number(place)).agg(bits).collect():
