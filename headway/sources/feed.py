@@ -13,13 +13,15 @@ string columns and ``line_no``) are read with :func:`read_table`.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from headway.session import prepare_session
+from headway.sources.records import path_exists, read_csv_fields
 
 FEED_FILES = ("routes", "stops", "trips", "calendar", "stop_times")
 
@@ -41,6 +43,7 @@ FEED_COLUMNS = {
         "end_date",
     ),
     "stop_times": ("trip_id", "arrival_time", "departure_time", "stop_id", "stop_sequence", "pickup_type"),
+    "observed_times": ("trip_id", "stop_id", "stop_sequence", "observed_time"),
 }
 
 ARRIVALS_SCHEMA = T.StructType(
@@ -123,6 +126,7 @@ ABSENT_DEFAULTS = {
         "end_date": "",
     },
     "stop_times": {"departure_time": "", "stop_sequence": "0", "pickup_type": None},
+    "observed_times": {},
 }
 
 # Columns a feed file must have.
@@ -132,85 +136,39 @@ REQUIRED_COLUMNS = {
     "trips": ("trip_id", "route_id"),
     "calendar": ("service_id",),
     "stop_times": ("trip_id", "stop_id", "arrival_time"),
+    "observed_times": ("trip_id", "stop_id", "stop_sequence", "observed_time"),
 }
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file://"):
-        return path[len("file://") :]
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    return None if "://" in path else path
-
-
 def read_feed_table(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """One feed of a data folder: the staged table ``feed_<name>`` when present,
     else the CSV file ``<name>.txt``.  String columns plus ``line_no``."""
-    local = _local(root.rstrip("/"))
-    if local is not None and not os.path.exists(f"{local}/feed_{feed}.parquet") and not os.path.exists(
-        f"{local}/feed_{feed}"
-    ):
-        if os.path.exists(f"{local}/{feed}.txt"):
-            return read_feed_csv(spark, f"{root.rstrip('/')}/{feed}.txt", feed)
+    root = root.rstrip("/")
+    staged = path_exists(spark, f"{root}/feed_{feed}.parquet") or path_exists(spark, f"{root}/feed_{feed}")
+    if not staged and path_exists(spark, f"{root}/{feed}.txt"):
+        return read_feed_csv(spark, f"{root}/{feed}.txt", feed)
     return read_table(spark, root, f"feed_{feed}", feed_schema(feed))
 
 
-# A quoted part of a CSV line, removed before the line's field separators are
-# counted.  A doubled quote ends one part and begins the next, so no repeated
-# group is needed, which would exhaust the stack on long fields.
-_QUOTED_FIELD = r'"[^"]*"'
-
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every text line of the file(s) with its 1-based line number in its file.
-
-    Spark reads a file as several splits; each line gets its index within its
-    split, and the per-split line counts (one small row per split)
-    give the lines before it."""
-    tagged = spark.read.text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    splits = tagged.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))
-    before = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "_file", "_split", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")
-    )
-    numbered = tagged.join(offsets, ["_file", "_split"])
-    line_no = (F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(1)).cast("bigint")
-    return numbered.select(line_no.alias("line_no"), "value")
-
-
 def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Read a headered feed CSV file (or a folder of them, one header each) as strings.
 
-    Columns are matched by header name in any order, a byte-order mark is
-    dropped and quotes escape as ``""``.  Each line is split with Spark's own
-    CSV parser (``from_csv``); its separators outside quotes are counted so
-    that a field that is present but empty stays ``''`` while a field missing
-    from a short line is NULL.  A column absent from the header takes its
-    default.  ``line_no`` is the exact line number in the file.  Records must
-    not contain quoted line breaks.
+    Fields come back as :func:`headway.sources.records.read_csv_fields` says, line
+    breaks in quotes included.  ``line_no`` is the line a record begins on; in a
+    folder, lines are numbered on from file to file, so no number occurs twice.
     """
     prepare_session(spark)
-    header = [c.lstrip("\ufeff") for c in spark.read.option("header", True).option("escape", '"').csv(path).columns]
-    missing = [c for c in REQUIRED_COLUMNS[feed] if c not in header]
-    if missing:
-        raise ValueError(f"{feed} feed at {path} lacks required columns {missing}")
-    lines = _numbered_lines(spark, path).where(F.col("line_no") > 1)
-    schema = ", ".join(f"f{i} STRING" for i in range(len(header)))
-    parsed = lines.select(
-        "line_no",
-        F.from_csv(F.col("value"), schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("_fields"),
-        F.size(F.split(F.regexp_replace(F.col("value"), _QUOTED_FIELD, ""), ",", -1)).alias("_count"),
-    )
-    columns = []
-    for c in FEED_COLUMNS[feed]:
-        if c in header:
-            i = header.index(c)
-            columns.append(F.when(F.col("_count") > i, F.coalesce(F.col(f"_fields.f{i}"), F.lit(""))).alias(c))
-        else:
-            columns.append(F.lit(ABSENT_DEFAULTS[feed][c]).cast("string").alias(c))
-    return parsed.select("line_no", *columns)
+    fields = read_csv_fields(spark, path, FEED_COLUMNS[feed], REQUIRED_COLUMNS[feed], ABSENT_DEFAULTS[feed])
+    return fields.withColumnRenamed("_line", "line_no")
+
+
+def imported_records(spark: SparkSession, folder: str, feeds: tuple[str, ...] = FEED_FILES) -> DataFrame:
+    """Every record of the feeds' CSV files (``<folder>/<feed>.txt``) whose headers also name a ``line_no``:
+    ``feed``, ``line_no`` and ``fields``, the others in the order of ``FEED_COLUMNS``."""
+    prepare_session(spark)
+    parts = []
+    for feed in feeds:
+        columns = FEED_COLUMNS[feed]
+        records = read_csv_fields(spark, f"{folder.rstrip('/')}/{feed}.txt", ("line_no", *columns), ("line_no",))
+        parts.append(records.select(F.lit(feed).alias("feed"), F.col("line_no").cast("bigint").alias("line_no"), F.array(*columns).alias("fields")))
+    return reduce(DataFrame.unionByName, parts)
