@@ -186,3 +186,21 @@ def route_hour_of_day_profile(route_rollup: DataFrame, routes: DataFrame, min_ar
     )
     in_route = Window.partitionBy("route_id").orderBy(F.col("avg_delay_secs").desc_nulls_first())
     return shaped.withColumn("hour_rank", F.rank().over(in_route).cast("bigint")).orderBy("route_id", "hour")
+
+
+def route_weekly_trend(route_rollup: DataFrame) -> DataFrame:
+    """Each route's weeks (Monday to Sunday), with the change of its mean delay against the calendar week just before.
+
+    ``change_secs`` is NULL where that week has no arrivals or either week no measured delay.
+    """
+    weeks = combine_by(route_rollup, ["route_id", F.to_date(F.date_trunc("week", "hour_bucket")).alias("week_start")])
+    shaped = weeks.select(
+        "route_id",
+        "week_start",
+        "arrivals",
+        round_ratio("delayed_count * 100", "arrivals", 1).alias("delayed_pct"),
+        round_ratio_long("delay_sum", "delay_count").alias("avg_delay_secs"),
+    )
+    before = F.lag(F.struct("week_start", "avg_delay_secs")).over(Window.partitionBy("route_id").orderBy("week_start"))
+    is_next = F.date_add(before["week_start"], 7) == F.col("week_start")
+    return shaped.withColumn("change_secs", F.when(is_next, F.col("avg_delay_secs") - before["avg_delay_secs"]))

@@ -24,7 +24,8 @@ from headway.plans.storage import write_partitioned
 from headway.plans.workspace import run_folder
 from headway.sources import dimensions as dims
 from headway.sources import stop_times as st
-from headway.sources.feed import ARRIVAL_COLUMNS, read_feed_table
+from headway.sources import observed
+from headway.sources.feed import ARRIVAL_COLUMNS, ARRIVALS_SCHEMA, read_feed_table
 
 SERVICE_DATE = "2024-03-12"
 SEED = 7
@@ -179,6 +180,27 @@ def load_arrivals_feed(spark: SparkSession, root: str) -> DataFrame:
     return load_arrivals(spark, root, run_folder(spark, "arrivals"))
 
 
+def load_measured_arrivals(spark: SparkSession, feed_root: str, out: str, service_date: dt.date | str = SERVICE_DATE) -> DataFrame:
+    """Turn the timetable and the buses' own reports into the arrivals table under ``out``.
+
+    Every resolved call becomes an arrival; without a report its delay stays NULL.
+    The table is day-partitioned and replaces earlier content; report lines that were not used lie in
+    ``unused_reports`` beside it.  Returns the stored arrivals.
+    """
+    calls = resolved_calls(spark, feed_root, service_date)
+    reports = observed.parse_reports(read_feed_table(spark, feed_root, "observed_times"), service_date)
+    measured = observed.with_reported_delay(calls, reports)
+    write_partitioned(build_arrivals(measured, service_date, delay=F.col("delay_seconds")), f"{out}/arrivals")
+    observed.held_back(reports, calls).write.mode("overwrite").parquet(f"{out}/unused_reports")
+    return spark.read.schema(ARRIVALS_SCHEMA).parquet(f"{out}/arrivals").select(*ARRIVAL_COLUMNS)
+
+
+def load_observed_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Load the measured arrivals of ``root`` for the default service date; each row names its timetable line."""
+    stored = load_measured_arrivals(spark, root, run_folder(spark, "measured"))
+    return stored.select((F.col("arrival_id") % (1 << 40)).alias("line_no"), *ARRIVAL_COLUMNS[1:])
+
+
 def normalize_stop_times(spark: SparkSession, root: str) -> DataFrame:
     """Parsed timetable calls of ``root`` on the default service date."""
     return st.normalize_stop_times(read_feed_table(spark, root, "stop_times"), SERVICE_DATE)

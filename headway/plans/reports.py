@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators import recent, reports
+from headway.operators import recent, reports, service
 from headway.plans import tables
 
 
@@ -138,3 +138,18 @@ def recent_delayed_arrivals(spark: SparkSession, root: str, n: int = 1000) -> Da
 def late_departures_by_stop(spark: SparkSession, root: str) -> DataFrame:
     """The 20 stops where buses most often arrive after their scheduled departure."""
     return reports.late_departures_by_stop(tables.arrivals(spark, root), tables.stops(spark, root))
+
+
+def segment_time_lost(spark: SparkSession, root: str) -> DataFrame:
+    """Where buses lose or regain time between neighbouring stops."""
+    return service.segment_time_lost(tables.arrivals(spark, root))
+
+
+def passenger_excess_wait(spark: SparkSession, root: str) -> DataFrame:
+    """How much longer passengers wait than the timetable promises, per route and stop."""
+    return service.passenger_excess_wait(tables.arrivals(spark, root))
+
+
+def service_day_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled days of each service against the days on which its trips set out."""
+    return service.service_day_coverage(tables.calendar(spark, root), tables.loaded_trips(spark, root), tables.arrivals(spark, root))

@@ -26,12 +26,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from headway.functions.measures import MEASURES
 from headway.operators import rollups as ops
 from headway.plans import tables
 from headway.plans.workspace import run_folder
+from headway.sources.feed import table_path
+from headway.sources.records import modified_at, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -100,10 +101,9 @@ def read_rollup(spark: SparkSession, store: str, name: str) -> DataFrame | None:
     """A stored rollup without its partition column, or None when absent.  The
     schema is known, so no job is spent inferring it from file footers."""
     _, key = ops.ROLLUPS[name]
-    try:
-        df = spark.read.schema(rollup_schema(name)).parquet(rollup_path(store, name))
-    except AnalysisException:
+    if not path_exists(spark, rollup_path(store, name)):
         return None
+    df = spark.read.schema(rollup_schema(name)).parquet(rollup_path(store, name))
     cols = ["hour_bucket", *([key] if key else []), *MEASURES]
     return df.select(*cols)
 
@@ -141,13 +141,11 @@ def refresh_rollup(spark: SparkSession, arrivals: DataFrame, store: str, name: s
     """Recompute one rollup's buckets inside ``[lo, hi)`` (already aligned)."""
     path = rollup_path(store, name)
     fresh = window_rollup(arrivals, name, lo, hi).withColumn(BUCKET_DATE, F.to_date("hour_bucket"))
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        stored = None
-    if stored is None:
+    # A store that is there but can't be read is an error, never a reason to start over.
+    if not path_exists(spark, path):
         write_by_day(fresh, path)
         return
+    stored = spark.read.parquet(path)
     touched = stored.where(_days_cond(F.col(BUCKET_DATE), lo, hi))
     kept = touched.where(~_in_window(F.col("hour_bucket"), lo, hi)).select(*fresh.columns)
     new = kept.unionByName(fresh).checkpoint(eager=True)
@@ -260,8 +258,24 @@ def build_store(spark: SparkSession, root: str, names=REFRESH_ORDER) -> str:
     return store
 
 
+STORE = "rollups"
+# Where this process has stored a rollup of which table version.
+_BUILT: dict[tuple, str] = {}
+
+
 def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_rollup(spark, build_store(spark, root, (name,)), name)
+    """A stored rollup of ``root``: the one kept under ``<root>/rollups`` if there is any, and then no arrival is read.
+
+    Without one, the rollup is built once for all reports, and again only after the arrivals table has changed.
+    """
+    kept = f"{root.rstrip('/')}/{STORE}"
+    if path_exists(spark, rollup_path(kept, name)):
+        return read_rollup(spark, kept, name)
+    facts = table_path(root, "bus_arrivals")
+    version = (spark.sparkContext.applicationId, facts, modified_at(spark, facts), name)
+    if version not in _BUILT:
+        _BUILT[version] = build_store(spark, root, (name,))
+    return read_rollup(spark, _BUILT[version], name)
 
 
 def route_performance_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -366,3 +380,8 @@ def route_severity_quartiles_from_rollup(spark: SparkSession, root: str) -> Data
 def route_hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:
     """Each route's delay by hour of day, with its worst hours ranked first."""
     return ops.route_hour_of_day_profile(_stored(spark, root, ops.ROUTE_ROLLUP), tables.routes(spark, root))
+
+
+def route_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Which routes became more or less punctual from week to week, from the stored route rollup."""
+    return ops.route_weekly_trend(_stored(spark, root, ops.ROUTE_ROLLUP))

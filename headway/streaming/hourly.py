@@ -21,9 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from headway.functions.measures import MEASURES, measure_columns
+from headway.sources.records import path_exists
 
 BUCKET_DATE = "bucket_date"
 LATENESS = "3 days"
@@ -44,13 +44,10 @@ def upsert_buckets(spark: SparkSession, sink: str, key: str | None):
         days = [r[0] for r in changed.select(BUCKET_DATE).distinct().collect()]
         if not days:
             return
-        try:
-            stored = spark.read.parquet(sink).where(F.col(BUCKET_DATE).isin(days))
-        except AnalysisException:
-            stored = None
-        if stored is None:
+        if not path_exists(spark, sink):
             merged = changed
         else:
+            stored = spark.read.parquet(sink).where(F.col(BUCKET_DATE).isin(days))
             cond = stored["hour_bucket"] == changed["hour_bucket"]
             if key:
                 cond = cond & stored[key].eqNullSafe(changed[key])

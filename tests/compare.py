@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("feed_routes", "feed_stops", "feed_calendar", "feed_trips", "feed_stop_times", "bus_arrivals")
+TABLES = ("feed_routes", "feed_stops", "feed_calendar", "feed_trips", "feed_stop_times", "feed_observed_times", "bus_arrivals")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

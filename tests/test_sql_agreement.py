@@ -7,6 +7,7 @@ from __future__ import annotations
 import pytest
 
 from headway.operators import reports_sql as rsql
+from headway.operators import service_sql as ssvc
 from headway.plans import ingest, reports, rollups, storage, streams
 from headway.plans import upkeep_sql as usql
 from headway.sources import dimensions_sql as dsql
@@ -73,6 +74,11 @@ CASES = [
     (rollups.route_severity_quartiles_from_rollup, rsql.ROUTE_SEVERITY_QUARTILES_SQL),
     (rollups.route_hour_of_day_profile, rsql.ROUTE_HOUR_OF_DAY_PROFILE_SQL),
     (reports.late_departures_by_stop, rsql.LATE_DEPARTURES_BY_STOP_SQL),
+    (ingest.load_observed_arrivals, ssvc.LOAD_OBSERVED_ARRIVALS_SQL),
+    (reports.segment_time_lost, ssvc.SEGMENT_TIME_LOST_SQL),
+    (reports.passenger_excess_wait, ssvc.PASSENGER_EXCESS_WAIT_SQL),
+    (reports.service_day_coverage, ssvc.SERVICE_DAY_COVERAGE_SQL),
+    (rollups.route_weekly_trend, ssvc.ROUTE_WEEKLY_TREND_SQL),
 ]
 
 # Reports whose row order is part of the result.
