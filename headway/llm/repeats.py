@@ -27,10 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm import samples
+from headway.llm.samples import ranges
 from headway.llm.scratch import written
-from headway.llm.shingles import FILTER_BITS, filter_place, id_filter
+from headway.llm.shingles import filter_place, id_filter
 from headway.llm.words import BLOCK_BYTES
 
+# Names that occur more than once are marked in so many bits; should these fill up, more blocks are sorted out by the join.
+MARKS = 1 << 27
 SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
@@ -67,20 +70,29 @@ def _names(docs: DataFrame, length: int) -> DataFrame:
     return counted.where("n > 1 OR id = 0").select("id")
 
 
+def _marks(names: DataFrame) -> np.ndarray:
+    """The last bits of all names (column ``id``) as places in a bitmap of ``MARKS`` bits."""
+    place = F.col("id").bitwiseAND(MARKS - 1) + 1
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    out = np.zeros(MARKS // 8, np.uint8)
+    for bucket, found in names.groupBy(F.bitmap_bucket_number(place)).agg(bits).toLocalIterator():
+        out[(bucket - 1) * len(found) : bucket * len(found)] = np.frombuffer(found, np.uint8)
+    return out
+
+
 def repeated_blocks(docs: DataFrame, length: int) -> DataFrame:
     """``id, blocks``: the blocks of each document that hold repeated strings, or may do so.
 
     ``whole`` says that all strings of a block are repeated, ``apart`` that they are to be compared one by one.
     """
-    # Names are hashes already, so their last bits are as good a place as any.
-    maybe = id_filter(written(_names(docs, length), "names"), F.col("id").bitwiseAND(FILTER_BITS - 1))
-    sent = docs.sparkSession.sparkContext.broadcast(maybe)
+    sent = docs.sparkSession.sparkContext.broadcast(_marks(_names(docs, length)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in _slices(batch, 1):
                 found = samples.blocks(samples.Bytes(texts), length)
-                keep = sent.value[found["inner"] & (FILTER_BITS - 1)]
+                place = found["inner"] & (MARKS - 1)
+                keep = sent.value[place >> 3] >> (place & 7) & 1 == 1
                 ids = rows.column(0).to_numpy()[found["text"][keep]]
                 places = [found[c][keep].astype(np.int32) for c in ("first", "last")]
                 columns = [ids, *places, found["inner"][keep], found["outer"][keep]]
@@ -98,10 +110,13 @@ def repeated_blocks(docs: DataFrame, length: int) -> DataFrame:
     return found.groupBy("id").agg(F.collect_list("block").alias("blocks"))
 
 
-def _strings(blocks: list[dict], held: samples.Bytes, text: int) -> np.ndarray:
-    """Where the strings of ``blocks`` start, among all bytes held."""
-    ranges = [np.arange(b["first"], b["last"] + 1) for b in blocks]
-    return held.begin[text] + np.concatenate(ranges) if ranges else np.empty(0, int)
+def _strings(rows: pa.RecordBatch, held: samples.Bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the strings of the blocks start among all bytes held: of repeated blocks, and of those to be compared."""
+    blocks = rows.column("blocks")
+    text = np.repeat(np.arange(len(rows)), blocks.value_lengths().to_numpy())
+    first, last, whole, apart = (c.to_numpy(zero_copy_only=False) for c in blocks.flatten().flatten())
+    first, size = held.begin[text] + first, last - first + 1
+    return ranges(first[whole], size[whole]), ranges(first[apart], size[apart])
 
 
 def _repeated_strings(texts: DataFrame, length: int) -> DataFrame:
@@ -111,12 +126,13 @@ def _repeated_strings(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for rows, raw in _slices(batch, 1):
                 held = samples.Bytes(raw)
-                for i, (key, blocks) in enumerate(zip(rows.column(0), rows.column(2), strict=True)):
-                    start = _strings([b for b in blocks.as_py() if b["apart"]], held, i)
-                    if len(start):
-                        string, n = np.unique(held.hashes(start, start + length), return_counts=True)
-                        columns = [pa.array(string.view(np.int64)), pa.array(np.full(len(n), key.as_py())), pa.array(n)]
-                        yield pa.RecordBatch.from_arrays(columns, ["string", "id", "n"])
+                _, start = _strings(rows, held)
+                string, text = held.hashes(start, start + length), held.text_of(start)
+                order = np.lexsort((text, string))
+                string, text = string[order], text[order]
+                new = np.flatnonzero(np.concatenate([[True], (string[1:] != string[:-1]) | (text[1:] != text[:-1])])[: len(string)])
+                columns = string[new].view(np.int64), rows.column(0).to_numpy()[text[new]], np.diff(np.append(new, len(string)))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["string", "id", "n"])
 
     found = written(texts.select("id", "text", "blocks").mapInArrow(read, "string long, id long, n long"), "strings")
     several = found.groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string")
@@ -141,24 +157,23 @@ def cut_repeats(docs: DataFrame, length: int = samples.LENGTH) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, raw in _slices(batch, 1):
-                held, spans, kept = samples.Bytes(raw), [], []
-                for i, (blocks, strings) in enumerate(zip(part.column(2), part.column(3), strict=True)):
-                    blocks = blocks.as_py()
-                    start = _strings([b for b in blocks if b["whole"]], held, i)
-                    if strings.is_valid:
-                        apart = _strings([b for b in blocks if b["apart"] and not b["whole"]], held, i)
-                        same = np.isin(held.hashes(apart, apart + length).view(np.int64), strings.values.to_numpy())
-                        start = np.concatenate([start, apart[same]])
-                    start = np.unique(start) - held.begin[i]
-                    # Strings that overlap or touch make one span.
-                    gap = np.flatnonzero(start[1:] > start[:-1] + length)
-                    begin = start[np.concatenate([[0], gap + 1])] if len(start) else start
-                    end = start[np.concatenate([gap, [-1]])] + length if len(start) else start
-                    spans.append([{"start": int(a), "end": int(b)} for a, b in zip(begin, end, strict=True)])
-                    edges = zip([0, *end], [*begin, len(raw[i])], strict=True)
-                    kept.append(b"".join(raw[i][a:b] for a, b in edges))
-                columns = [part.column(0), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "spans", "kept"])
+                held = samples.Bytes(raw)
+                start, apart = _strings(part, held)
+                found = part.column("strings").flatten().to_numpy()
+                same = np.isin(held.hashes(apart, apart + length).view(np.int64), found)
+                start = np.unique(np.concatenate([start, apart[same]]))
+                # Strings of a text that overlap or touch make one span.
+                text = held.text_of(start)
+                new = np.concatenate([[True], (start[1:] > start[:-1] + length) | (text[1:] != text[:-1])])[: len(start)]
+                last = np.append(new[1:], True)[: len(start)]
+                text, begin, end = text[new], start[new], start[last] + length
+                begin, end = begin - held.begin[text], end - held.begin[text]
+                edges = np.searchsorted(text, np.arange(len(raw) + 1))
+                spans = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.StructArray.from_arrays([pa.array(begin), pa.array(end)], ["start", "end"]))
+                kept = []
+                for whole, i, j in zip(raw, edges[:-1], edges[1:], strict=True):
+                    kept.append(b"".join(whole[a:b] for a, b in zip([0, *end[i:j]], [*begin[i:j], len(whole)], strict=True)))
+                yield pa.RecordBatch.from_arrays([part.column(0), spans, pa.array(kept, pa.binary())], ["id", "spans", "kept"])
 
     marked = texts.join(_repeated_strings(texts, length), "id", "left").select("id", "text", "blocks", "strings")
     return marked.mapInArrow(cut, f"id long, spans {SPANS}, kept binary").where("size(spans) > 0")

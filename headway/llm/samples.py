@@ -5,7 +5,7 @@ equal stretches of ``LENGTH`` bytes must both have a sampled position at the sam
 distance from their start.  A cover by position alone needs two of every three
 bytes; this one looks at the bytes: a position is sampled if the twelve bytes there
 have a smaller hash than those at all positions near it.  Equal stretches then have the
-same samples, and one position in about seventy is enough.
+same samples, and one position in about a hundred is enough.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import numpy as np
 from headway.llm.words import mixed
 
 LENGTH = 400
-NEAR = 32
+NEAR = 48
 GRAM = 12
 # A sample depends on these bytes, which begin NEAR bytes before it.
 CONTEXT = 2 * NEAR + GRAM
@@ -36,6 +36,11 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``size`` many, one range after the other."""
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 class Bytes:
     """Texts as one run of bytes, with hashes of its stretches read off running sums."""
 
@@ -52,6 +57,10 @@ class Bytes:
         """Hashes of the stretches from ``first`` to ``last`` (exclusive)."""
         return mixed((self.sums[last] - self.sums[first]) * self.down[first])
 
+    def text_of(self, at: np.ndarray) -> np.ndarray:
+        """The texts that hold the bytes ``at``."""
+        return np.searchsorted(self.begin, at, side="right") - 1
+
     def samples(self) -> np.ndarray:
         """Where the bytes that make a sample begin, in order."""
         if len(self.data) < CONTEXT:
@@ -65,7 +74,7 @@ class Bytes:
             least = np.minimum(least[: len(least) - NEAR + width], least[NEAR - width :])
         middle = gram[NEAR : len(gram) - NEAR]
         start = np.flatnonzero((middle < least[: len(middle)]) & (middle < least[NEAR + 1 :][: len(middle)]))
-        return start[start + CONTEXT <= self.end[np.searchsorted(self.begin, start, side="right") - 1]]
+        return start[start + CONTEXT <= self.end[self.text_of(start)]]
 
 
 def blocks(held: Bytes, length: int = LENGTH) -> dict[str, np.ndarray]:
@@ -79,7 +88,7 @@ def blocks(held: Bytes, length: int = LENGTH) -> dict[str, np.ndarray]:
     start, reach, stop = held.samples(), length - CONTEXT, held.end - length
     first = np.unique(np.concatenate([held.begin, start + 1, start - reach]))
     first = first[(first >= 0) & (first < len(held.data))]
-    text = np.searchsorted(held.begin, first, side="right") - 1
+    text = held.text_of(first)
     fits = first <= stop[text]
     first, text = first[fits], text[fits]
     last = stop[text]
