@@ -29,10 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.llm.samples import ranges
 from headway.llm.scratch import written
 
 SENT_PAIRS = 1 << 20
-BATCH_CHARS = 1 << 23
+BATCH_CHARS = 1 << 21
+# So many pieces are encoded in one call.
+TOGETHER = 256
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 # How the byte-level vocabulary splits a text before it joins bytes.
 PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -81,11 +84,36 @@ class Side:
     end: np.ndarray
 
 
-def _side(ids: list[list[int]], table: list[bytes]) -> Side:
-    flat = np.fromiter((i for row in ids for i in row), np.int64)
-    end = np.cumsum(np.fromiter(map(len, table), np.int64)[flat])
+def _encode(pieces: list[str], tokenizers: Tokenizers) -> tuple[np.ndarray, list[int], list[int]]:
+    """Which pieces both sides give back byte by byte, and the ids of those on each side.
+
+    Pieces are encoded many at a time, as the sides cut between them anyhow; where one can't be given back, each by itself.
+    """
+    good, a, b = np.zeros(len(pieces), bool), [], []
+    # White space at an end would run into the space between two pieces.
+    odd = [i for i, p in enumerate(pieces) if p[0].isspace() or p[-1].isspace()]
+    edges = sorted({*range(0, len(pieces), TOGETHER), *odd, *(i + 1 for i in odd), len(pieces)})
+    spans = list(zip(edges[:-1], edges[1:], strict=True))[::-1]
+    while spans:
+        i, j = spans.pop()
+        text = " ".join(pieces[i:j])
+        raw = f" {text}".encode()
+        found = tokenizers.a.encode_ordinary(f" {text}"), tokenizers.b.encode(text, num_threads=1)
+        tables = tokenizers.a_bytes, tokenizers.b_bytes
+        if all(b"".join(map(t.__getitem__, ids)) == raw for ids, t in zip(found, tables, strict=True)):
+            good[i:j] = True
+            a += found[0]
+            b += found[1]
+        elif j - i > 1:
+            spans += [(k, k + 1) for k in reversed(range(i, j))]
+    return good, a, b
+
+
+def _side(ids: list[int], table: list[bytes], piece_ends: np.ndarray) -> Side:
+    flat = np.array(ids, np.int64)
+    end = np.cumsum(np.fromiter(map(len, table), np.int64, len(table))[flat])
     start = np.concatenate([[0], end[:-1]]) if len(end) else end
-    return Side(flat, np.repeat(np.arange(len(ids)), np.fromiter(map(len, ids), int, len(ids))), start, end)
+    return Side(flat, np.searchsorted(piece_ends, start, side="right"), start, end)
 
 
 @dataclass
@@ -99,14 +127,12 @@ class Pieces:
     groups: list[str]
 
 
-def align(pieces: list[str], tokenizers: Tokenizers) -> Pieces:
+def align(pieces: list[str], tokenizers: Tokenizers, name_groups: bool = True) -> Pieces:
     """Aligns the tokens of each piece, with a space before it."""
-    raw = [b" " + p.encode() for p in pieces]
-    a_ids, b_ids = [tokenizers.a.encode_ordinary(" " + p) for p in pieces], tokenizers.b.encode(pieces, num_threads=1)
-    a_of, b_of = tokenizers.a_bytes.__getitem__, tokenizers.b_bytes.__getitem__
-    good = np.array([b"".join(map(a_of, a)) == r == b"".join(map(b_of, b)) for a, b, r in zip(a_ids, b_ids, raw, strict=True)], bool)
-    a = _side([ids if ok else [] for ids, ok in zip(a_ids, good, strict=True)], tokenizers.a_bytes)
-    b = _side([ids if ok else [] for ids, ok in zip(b_ids, good, strict=True)], tokenizers.b_bytes)
+    good, a_ids, b_ids = _encode(pieces, tokenizers)
+    size = 1 + np.fromiter(map(len, map(str.encode, pieces)), int, len(pieces))
+    ends = np.cumsum(np.where(good, size, 0))
+    a, b = _side(a_ids, tokenizers.a_bytes, ends), _side(b_ids, tokenizers.b_bytes, ends)
     left, right = (pd.DataFrame({"piece": s.piece, "at": s.start, name: np.arange(len(s.ids))}) for s, name in ((a, "a"), (b, "b")))
     over = pd.merge_asof(left, right, on="at", by="piece")
     under = pd.merge_asof(right, left, on="at", by="piece")
@@ -120,7 +146,8 @@ def align(pieces: list[str], tokenizers: Tokenizers) -> Pieces:
     counts = {name: np.bincount(p, minlength=n) for name, p in (("n_a", a.piece), ("n_b", b.piece), ("n_links", piece))}
     cuts = np.intersect1d(a.end, b.end, assume_unique=True)
     counts["n_groups"] = np.bincount(a.piece[np.searchsorted(a.end, cuts)], minlength=n)
-    return Pieces(good, counts, links, np.cumsum(counts["n_links"]) - counts["n_links"], _group_names(a, b, cuts, n, tokenizers))
+    groups = _group_names(a, b, cuts, n, tokenizers) if name_groups else []
+    return Pieces(good, counts, links, np.cumsum(counts["n_links"]) - counts["n_links"], groups)
 
 
 def _group_names(a: Side, b: Side, cuts: np.ndarray, n: int, tokenizers: Tokenizers) -> list[str]:
@@ -138,11 +165,6 @@ def _group_names(a: Side, b: Side, cuts: np.ndarray, n: int, tokenizers: Tokeniz
     return ["".join(texts[i:j])[:-1] for i, j in zip([0, *ends], ends, strict=False)]
 
 
-def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The numbers from each ``first`` on, ``size`` many, one range after the other."""
-    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-
-
 @dataclass
 class Aligned:
     """A batch of texts: the different pieces, and for each piece of each text its text and number."""
@@ -153,7 +175,7 @@ class Aligned:
     piece: np.ndarray
 
 
-def _aligned(batches: Iterator[pa.RecordBatch], files: tuple[bytes, bytes]) -> Iterator[Aligned]:
+def _aligned(batches: Iterator[pa.RecordBatch], files: tuple[bytes, bytes], name_groups: bool = True) -> Iterator[Aligned]:
     """Aligns all texts (the last column), so many at a time that memory stays bounded."""
     tokenizers = Tokenizers(*files)
     for batch in batches:
@@ -161,11 +183,11 @@ def _aligned(batches: Iterator[pa.RecordBatch], files: tuple[bytes, bytes]) -> I
         part = np.cumsum([len(t) for t in texts]) // BATCH_CHARS
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
         for i, j in zip(edges[:-1], edges[1:], strict=True):
-            numbers: dict[str, int] = {}
-            found = [[numbers.setdefault(p, len(numbers)) for p in BETWEEN_WORDS.split(t)] if t else [] for t in texts[i:j]]
-            pieces = align(list(numbers), tokenizers)
+            found = [BETWEEN_WORDS.split(t) if t else [] for t in texts[i:j]]
             size = np.fromiter(map(len, found), int, j - i)
-            text, piece = np.repeat(np.arange(j - i), size), np.fromiter((p for row in found for p in row), int, size.sum())
+            piece, different = pd.factorize(np.array([p for row in found for p in row], object))
+            pieces = align(different.tolist(), tokenizers, name_groups)
+            text = np.repeat(np.arange(j - i), size)
             whole = np.bincount(text[~pieces.good[piece]], minlength=j - i) == 0
             keep = whole[text]
             yield Aligned(batch[i:j], pieces, text[keep], piece[keep])
@@ -180,12 +202,12 @@ def linked_pairs(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
     """``pair, n``: in how many rows of ``docs`` (column ``text``) tokens of both ids are linked; a pair is A's id times 2 ** 32 plus B's."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in _aligned(batches, files):
+        for found in _aligned(batches, files, name_groups=False):
             pairs, number = np.unique(found.pieces.links, return_inverse=True)
             held = np.unique(found.text * len(found.pieces.good) + found.piece)
             text, piece = np.divmod(held, max(len(found.pieces.good), 1))
             size = found.pieces.counts["n_links"][piece]
-            links = number[_ranges(found.pieces.first[piece], size)]
+            links = number[ranges(found.pieces.first[piece], size)]
             once = np.unique(np.repeat(text, size) * len(pairs) + links)
             n = np.bincount(once % max(len(pairs), 1), minlength=len(pairs))
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
@@ -225,7 +247,7 @@ def align_documents(docs: DataFrame, pairs: DataFrame, files: tuple[bytes, bytes
                 upto = np.concatenate([[0], np.cumsum(of_piece[name][found.piece])])
                 totals.append(pa.array(upto[edge[1:]] - upto[edge[:-1]]))
             groups = [";".join(map(pieces.groups.__getitem__, found.piece[i:j].tolist())) for i, j in zip(edge[:-1], edge[1:], strict=True)]
-            links = _ranges(first[found.piece], size[found.piece])
+            links = ranges(first[found.piece], size[found.piece])
             rare = ~is_known[links]
             text = np.repeat(found.text, size[found.piece])[rare]
             rest = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(n_texts + 1)), pa.int32()), pa.array(pieces.links[links[rare]]))
