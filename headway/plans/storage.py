@@ -64,6 +64,15 @@ def cold_dates(spark: SparkSession, path: str, now: str, older_than: str = "7 da
     return sorted(r[PARTITION_COLUMN] for r in cold.collect())
 
 
+def write_clustered(arrivals: DataFrame, path: str, replace_days: bool = False) -> None:
+    """Store arrivals by day, within a day by route and newest first; ``replace_days`` leaves other stored days alone."""
+    order = [F.col(PARTITION_COLUMN), F.col("route_id").asc_nulls_first(), F.col("scheduled_time").desc()]
+    ordered = with_partition_column(arrivals).repartitionByRange(*order).sortWithinPartitions(*order)
+    mode = "dynamic" if replace_days else "static"
+    writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", mode).option("compression", "zstd")
+    writer.partitionBy(PARTITION_COLUMN).parquet(path)
+
+
 def compact_cold_partitions(spark: SparkSession, path: str, now: str, older_than: str = "7 days") -> DataFrame:
     """Rewrite the cold days of a day-partitioned arrivals table clustered by
     route and, within a route, newest first, compressed with zstd.  Recent days
@@ -80,16 +89,7 @@ def compact_cold_partitions(spark: SparkSession, path: str, now: str, older_than
     if days:
         stored = spark.read.parquet(path)
         staged = stored.where(F.col(PARTITION_COLUMN).isin(days)).checkpoint(eager=True)
-        ordered = staged.repartitionByRange(
-            F.col(PARTITION_COLUMN), F.col("route_id").asc_nulls_first(), F.col("scheduled_time").desc()
-        ).sortWithinPartitions(PARTITION_COLUMN, F.col("route_id").asc_nulls_first(), F.col("scheduled_time").desc())
-        (
-            ordered.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", "zstd")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(path)
-        )
+        write_clustered(staged, path, replace_days=True)
     counts = partition_counts(spark, path)
     return counts.select(
         PARTITION_COLUMN,
