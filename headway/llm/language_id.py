@@ -11,7 +11,6 @@ when no document has a label.  Rows with equal ids are judged each.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,6 @@ LENGTH = 128
 SEQUENCES = 1024
 DOCS_AT_ONCE = 1000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def stretches(text: str, length: int) -> np.ndarray:
@@ -87,7 +85,7 @@ def identify(docs: DataFrame, languages: list[str], network: ByteTagger | None)
                 texts = batch.column(batch.schema.names.index("text")).to_pylist()
                 total = np.zeros((max(1, len(languages)), len(texts)))
                 if network:
-                    readable = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+                    readable = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
                     rows = [stretches(texts[i], LENGTH) for i in readable]
                     owner = np.repeat(readable, [len(r) for r in rows]).astype(int)
                     joined = np.concatenate(rows) if rows else np.empty((0, LENGTH), np.uint8)

@@ -33,7 +33,9 @@ from headway.llm.words import distinct, mixed, runs, word_hashes
 
 WORDS = 5
 PERCENT = 80
+# A leaf holds at most about so many sets, and so many bytes of them.
 LEAF = 512
+LEAF_BYTES = 1 << 24
 # Runs in so many documents of one batch are candidates for the list of frequent runs, which is this long.
 OFTEN = 8
 FREQUENT = 200_000
@@ -123,8 +125,15 @@ def _link(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[[a for a, _ in found]], "b": ids[[b for _, b in found]]}).astype("int64")
 
 
+def _leaves() -> Column:
+    """How many leaves a group needs."""
+    return F.ceil(F.greatest(F.count("*") / LEAF, F.sum(F.octet_length("runs")) / LEAF_BYTES)).alias("leaves")
+
+
 def _linked(sets: DataFrame, *by: str) -> DataFrame:
-    return sets.groupBy(*by).applyInPandas(_link, "a long, b long")
+    # A given number of partitions, or adaptive execution would put leaves that are small but slow to compare in one task.
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sets.repartition(partitions, *by).groupBy(*by).applyInPandas(_link, "a long, b long")
 
 
 def link_groups(sets: DataFrame, regroup: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -132,7 +141,7 @@ def link_groups(sets: DataFrame, regroup: Callable[[DataFrame], DataFrame]) -> D
 
     ``regroup`` takes the components found so far (``id, part``) and groups anew what can still be linked across them.
     """
-    sizes = sets.groupBy("group").count().select("group", F.ceil(F.col("count") / LEAF).alias("leaves"))
+    sizes = sets.groupBy("group").agg(_leaves())
     sizes = written(sizes, "groups")
     leaf = F.pmod(F.xxhash64("id"), F.col("leaves")).alias("leaf")
     dealt = sets.join(sizes, "group").select("group", "id", "runs", "leaves", leaf, F.col("id").alias("part"))
@@ -151,12 +160,12 @@ def link_groups(sets: DataFrame, regroup: Callable[[DataFrame], DataFrame]) -> D
     rows = with_parts(links)
     few = rows.groupBy("group", "leaf", "part").agg(F.min("id").alias("id")).select("id")
     few = written(rows.join(few, "id"), "representatives")
-    few = few.drop("leaves", "leaf").join(few.groupBy("group").agg(F.ceil(F.count("*") / LEAF).alias("leaves")), "group")
+    few = few.drop("leaves", "leaf").join(few.groupBy("group").agg(_leaves()), "group")
     links = written(links.unionByName(_linked(few.select("*", leaf), "group", "leaf")), "links")
     # What may still have a partner in another component, in new groups: every leaf against every other and itself.
     rows = with_parts(links)
     left = written(rows.select("id", "part", "runs").join(regroup(rows.select("id", "part")), "id"), "left")
-    left = left.join(left.groupBy("group").agg(F.ceil(F.count("*") / LEAF).alias("leaves")), "group")
+    left = left.join(left.groupBy("group").agg(_leaves()), "group")
     pairs = F.explode(F.sequence(F.lit(0).cast("long"), F.col("leaves") - 1))
     across = left.select("group", "id", "part", "runs", leaf, pairs.alias("other"))
     across = across.select("group", "id", "part", "runs", F.least("leaf", "other").alias("low"), F.greatest("leaf", "other").alias("high"))
@@ -194,12 +203,12 @@ def filter_place(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
 
-def id_filter(ids: DataFrame, place: Column | None = None) -> np.ndarray:
+def id_filter(ids: DataFrame) -> np.ndarray:
     """A filter of fixed size that is true at the places of all ``ids`` (column ``id``), and seldom elsewhere.
 
     It spares a join most of the texts that have no match; should it fill up, the join still sorts them out.
     """
-    place = filter_place("id") if place is None else place
+    place = filter_place("id")
     bits = F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
     out = np.zeros(FILTER_BITS + (1 << 15), bool)
     for bucket, found in ids.groupBy(F.bitmap_bucket_number(place)).agg(bits).collect():
