@@ -12,7 +12,7 @@ kept.  All but the last return the columns they were given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm import language_id, mixing, scratch, secret_scan, shingles, tiling
@@ -21,10 +21,17 @@ from headway.llm import language_id, mixing, scratch, secret_scan, shingles, til
 LEAST_SCORE = 0.3
 
 
+def _set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with the columns that a stage doesn't use under names it can't clash with, and the columns to get back."""
+    names = {c: c if c in used else f"_kept{i}" for i, c in enumerate(docs.columns)}
+    return docs.withColumnsRenamed(names), [F.col(names[c]).alias(c) for c in docs.columns]
+
+
 def languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops texts without a letter and those that fit no language."""
+    docs, columns = _set_aside(docs, "doc_id", "text", "lang")
     judged = language_id.identify(docs, *language_id.learn_languages(docs))
-    return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*columns)
 
 
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -64,9 +71,10 @@ def secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that the mix takes, with the number of copies."""
+    docs, columns = _set_aside(docs, "doc_id", "text", "source")
     _, plan = mixing.plan_mixture(docs)
     placed = mixing.with_plan(docs.withColumn("position", mixing.position("doc_id")), plan)
-    return placed.withColumn("copies", mixing.copies()).where("copies > 0").select(*docs.columns, "copies")
+    return placed.withColumn("copies", mixing.copies()).where("copies > 0").select(*columns, "copies")
 
 
 STAGES = [
