@@ -60,10 +60,13 @@ def frequent_runs(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(t.as_py() for t in batch.column(0)))
-            found, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0, np.uint64), np.empty(0, int))
+            # Sorted in place: a batch has millions of runs.
+            every = np.concatenate([np.empty(0, np.uint64), *shingle_sets(t.as_py() for t in batch.column(0))])
+            every.sort()
+            first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])[: len(every)])
+            n = np.diff(np.append(first, len(every)))
             often = n >= OFTEN
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["run", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(every[first[often]].view(np.int64)), pa.array(n[often])], ["run", "n"])
 
     counted = docs.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
     top = counted.orderBy(F.desc("n"), "run").limit(FREQUENT).toPandas()
@@ -237,8 +240,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(maybe[batch.column(2).to_numpy()]))
-            found = [s.tobytes() for s in shingle_sets(t.as_py() for t in batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "runs"])
+            for at in range(0, len(batch), SLICE):
+                part = batch[at : at + SLICE]
+                found = [s.tobytes() for s in shingle_sets(t.as_py() for t in part.column(1))]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], ["doc_id", "runs"])
 
     read_sets = docs.select("doc_id", "text", filter_place("doc_id").alias("place")).mapInArrow(read, "doc_id long, runs binary")
     members = read_sets.join(wanted, F.col("doc_id") == F.col("id")).select("group", "id", "runs").dropDuplicates(["id"])
