@@ -1,34 +1,3 @@
 """Expressions shared by the operators: exact rounding, feed-text validation,
 clock-time parsing, additive delay measures and delay scoring.  Most are built
 as SQL expression text, which the JVM parses in one call."""
-
-from headway.functions.clock import clock_offset_sql, clock_timestamp_sql
-from headway.functions.delay import classify_delay, classify_delay_sql, health_label, health_score, synthetic_delay
-from headway.functions.measures import MEASURES, combine_by, measures_by, sample_stddev, sample_stddev_sql
-from headway.functions.rounding import round_ratio, round_ratio_long, round_ratio_sql, rounded_quotient_sql
-from headway.functions.text import coordinate_sql, is_integer_sql, sequence_sql, strip_sql, strip_ws, to_int_sql
-
-__all__ = [
-    "MEASURES",
-    "classify_delay",
-    "classify_delay_sql",
-    "clock_offset_sql",
-    "clock_timestamp_sql",
-    "combine_by",
-    "coordinate_sql",
-    "health_label",
-    "health_score",
-    "is_integer_sql",
-    "measures_by",
-    "round_ratio",
-    "round_ratio_long",
-    "round_ratio_sql",
-    "rounded_quotient_sql",
-    "sample_stddev",
-    "sample_stddev_sql",
-    "sequence_sql",
-    "strip_sql",
-    "strip_ws",
-    "synthetic_delay",
-    "to_int_sql",
-]

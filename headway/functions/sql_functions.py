@@ -8,10 +8,6 @@ Analysts who work in SQL can call::
     SELECT * FROM worst_stops_at_hour(8)           -- ten worst stops at 08:00
     SELECT * FROM worst_stops_at_hour(8, 15)
 
-The same two reports are also registered under the names dashboards commonly
-call them by: ``get_route_health_report(route_id)`` (one route, without the id
-column) and ``get_worst_stops(hour, limit)``.
-
 ``classify_delay`` is a SQL scalar function.  The two table functions read
 temporary views built by the DataFrame operators (per-route measures joined to
 routes, per hour-of-day and stop measures joined to stops), so SQL callers get
@@ -36,7 +32,6 @@ _HEALTH_COLUMNS = (
     "route_id STRING, route_short_name STRING, total_arrivals BIGINT, on_time_count BIGINT, delayed_count BIGINT, "
     "on_time_pct DOUBLE, avg_delay_mins DOUBLE, max_delay_mins DOUBLE, health_score DOUBLE, health_label STRING"
 )
-_SINGLE_HEALTH_COLUMNS = _HEALTH_COLUMNS.replace("route_id STRING, ", "")
 _STOP_COLUMNS = (
     "stop_name STRING, stop_lat DECIMAL(10,6), stop_lon DECIMAL(10,6), total_arrivals BIGINT, delayed_count BIGINT, "
     "avg_delay_mins DOUBLE, delay_pct DOUBLE"
@@ -72,14 +67,3 @@ def register_sql_functions(spark: SparkSession, arrivals: DataFrame, routes: Dat
         "                 ELSE raise_error('hour must be between 0 and 23') END) "
         "WHERE lim IS NULL OR rk <= lim"
     )
-    spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION get_route_health_report(rid STRING) "
-        f"RETURNS TABLE ({_SINGLE_HEALTH_COLUMNS}) "
-        "RETURN SELECT route_short_name, total_arrivals, on_time_count, delayed_count, on_time_pct, "
-        f"avg_delay_mins, max_delay_mins, health_score, health_label FROM {ROUTE_HEALTH_VIEW} WHERE route_id = rid"
-    )
-    spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION get_worst_stops(h INT, lim INT DEFAULT 10) "
-        f"RETURNS TABLE ({_STOP_COLUMNS}) "
-        "RETURN SELECT * FROM worst_stops_at_hour(h, lim)"
-    )

@@ -60,3 +60,31 @@ def test_a_csv_feed_loads_end_to_end(spark, tmp_path):
     assert [(c.line_no, c.route_id, c.scheduled_time.hour, c.departure_time) for c in calls][1][:3] == (3, "R1", 1)
     report = {r.feed: r.written for r in ingest.load_reference(spark, str(tmp_path), str(tmp_path / "out")).collect()}
     assert report == {"routes": 1, "stops": 1, "trips": 1, "calendar": 1}
+
+
+def test_records_that_span_lines_blank_lines_and_stray_quotes(spark, tmp_path):
+    """Made-up routes; small splits cut the file in the middle of a quoted field."""
+    names = [f'"Line {i},\r\nsays ""hi""\n\nend"' if i % 3 == 0 else f" Plain {i} " for i in range(400)]
+    rows = [f"r{i},{name},3" for i, name in enumerate(names)]
+    rows.insert(200, "")
+    text = "\r\n".join(["\ufeffroute_id,route_long_name,route_type", *rows, "r400", "r401,", 'r402,"never closed,3', ""])
+    (tmp_path / "routes.txt").write_bytes(text.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = {r.route_id: r for r in read_feed_csv(spark, str(tmp_path / "routes.txt"), "routes").collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == 403
+    assert got["r3"].route_long_name == 'Line 3,\r\nsays "hi"\n\nend'
+    assert got["r4"].route_long_name == " Plain 4 " and got["r4"].agency_id == ""
+    assert got["r400"].route_long_name is None and (got["r401"].route_long_name, got["r401"].route_type) == ("", None)
+    lines = [r.line_no for r in sorted(got.values(), key=lambda r: int(r.route_id[1:]))]
+    assert lines[:3] == [2, 6, 7] and lines == sorted(set(lines))
+
+
+def test_files_of_a_folder_have_their_own_headers_and_no_line_number_twice(spark, tmp_path):
+    (tmp_path / "trips.txt").mkdir()
+    (tmp_path / "trips.txt" / "a.txt").write_text("trip_id,route_id\nt1,r1\nt2,r2\n")
+    (tmp_path / "trips.txt" / "b.txt").write_text("route_id,service_id,trip_id\nr3,WK,t3\n")
+    got = [tuple(r) for r in read_feed_csv(spark, f"file://{tmp_path}/trips.txt", "trips").select("line_no", "trip_id", "route_id", "service_id").collect()]
+    assert sorted(got) == [(2, "t1", "r1", ""), (3, "t2", "r2", ""), (5, "t3", "r3", "WK")]

@@ -49,10 +49,3 @@ def test_worst_stops_at_hour_in_sql(spark, registered):
     assert spark.sql("SELECT * FROM worst_stops_at_hour(NULL)").count() == 0
     with pytest.raises(Exception, match="hour must be between 0 and 23"):
         spark.sql("SELECT * FROM worst_stops_at_hour(24)").collect()
-
-
-def test_dashboard_names(spark, registered):
-    arrivals, routes, stops = registered
-    one = spark.sql("SELECT * FROM get_route_health_report('r1')").collect()
-    assert [tuple(r) for r in one] == [tuple(r)[1:] for r in reports.route_health_report(arrivals, routes, route_id="r1").collect()]
-    assert spark.sql("SELECT * FROM get_worst_stops(8, 15)").collect() == reports.worst_stops_at_hour(arrivals, stops, 8, 15).collect()
