@@ -18,6 +18,7 @@ from headway.functions.delay import synthetic_delay
 from headway.functions.measures import DELAYED_SECONDS
 from headway.functions.clock import service_day_start
 from headway.operators import quality
+from headway.operators.reported import fill_unreported
 from headway.operators.reports import delay_summary
 from headway.plans import tables
 from headway.plans.storage import write_partitioned
@@ -104,11 +105,12 @@ def impute_delays(calls: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def build_arrivals(
-    calls: DataFrame, service_date: dt.date | str, seed: int = SEED, delay: Column | None = None
+    calls: DataFrame, service_date: dt.date | str, seed: int = SEED, delay: Column | None = None, more: tuple[str, ...] = ()
 ) -> DataFrame:
     """Arrival rows from resolved calls: the given ``delay`` column (default: the
     synthetic draw), ``actual_time`` = scheduled + delay, ``is_delayed`` = delay
-    above 300 seconds, and a unique ``arrival_id``.  Nothing is de-duplicated."""
+    above 300 seconds, and a unique ``arrival_id``.  Nothing is de-duplicated;
+    the columns in ``more`` come along."""
     d = delay if delay is not None else synthetic_delay(seed, "line_no")
     with_delay = calls.withColumn("delay_seconds", d.cast("int"))
     out = with_delay.select(
@@ -124,8 +126,9 @@ def build_arrivals(
         "stop_sequence",
         "departure_time",
         (F.col("delay_seconds") > DELAYED_SECONDS).alias("is_delayed"),
+        *more,
     )
-    return out.select(*ARRIVAL_COLUMNS)
+    return out.select(*ARRIVAL_COLUMNS, *more)
 
 
 def resolved_calls(spark: SparkSession, root: str, service_date: dt.date | str = SERVICE_DATE) -> DataFrame:
@@ -201,6 +204,30 @@ def load_observed_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return stored.select((F.col("arrival_id") % (1 << 40)).alias("line_no"), *ARRIVAL_COLUMNS[1:])
 
 
+def measured_calls(spark: SparkSession, root: str, service_date: dt.date | str = SERVICE_DATE) -> DataFrame:
+    """Resolved calls of ``root`` with the delay that their bus reported, NULL where none did."""
+    reports = observed.parse_reports(read_feed_table(spark, root, "observed_times"), service_date)
+    return observed.with_reported_delay(resolved_calls(spark, root, service_date), reports)
+
+
+def load_filled_arrivals(spark: SparkSession, feed_root: str, out: str, service_date: dt.date | str = SERVICE_DATE) -> DataFrame:
+    """Store the arrivals of a service date without gaps under ``out``: delays that no bus reported are estimated.
+
+    ``basis`` tells reported delays from estimates, so that reports can leave these out.  Returns the stored arrivals.
+    """
+    filled = fill_unreported(measured_calls(spark, feed_root, service_date))
+    arrivals = build_arrivals(filled, service_date, delay=F.col("delay_seconds"), more=("basis",))
+    write_partitioned(arrivals, f"{out}/arrivals", more=("basis",))
+    return spark.read.parquet(f"{out}/arrivals").select(*ARRIVAL_COLUMNS, "basis")
+
+
+def fill_unreported_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Every call of the default service date with its reported or estimated delay, stored with its basis."""
+    stored = load_filled_arrivals(spark, root, run_folder(spark, "filled"))
+    line_no = (F.col("arrival_id") % (1 << 40)).alias("line_no")
+    return stored.select(line_no, "trip_id", "stop_id", "route_id", "scheduled_time", "actual_time", "delay_seconds", "basis")
+
+
 def normalize_stop_times(spark: SparkSession, root: str) -> DataFrame:
     """Parsed timetable calls of ``root`` on the default service date."""
     return st.normalize_stop_times(read_feed_table(spark, root, "stop_times"), SERVICE_DATE)

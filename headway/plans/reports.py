@@ -3,11 +3,16 @@ needs and returns the report as a lazy DataFrame."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.operators import recent, reports, service
+from headway.operators import forecast, recent, reported, reports, service
 from headway.plans import tables
+from headway.plans.ingest import measured_calls
+
+FORECAST_SINCE = dt.datetime(2024, 5, 13)
 
 
 def worst_routes(spark: SparkSession, root: str) -> DataFrame:
@@ -153,3 +158,13 @@ def passenger_excess_wait(spark: SparkSession, root: str) -> DataFrame:
 def service_day_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled days of each service against the days on which its trips set out."""
     return service.service_day_coverage(tables.calendar(spark, root), tables.loaded_trips(spark, root), tables.arrivals(spark, root))
+
+
+def missed_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Where passengers who change buses missed the next one on the default service date."""
+    return reported.missed_connections(measured_calls(spark, root))
+
+
+def forecast_delays(spark: SparkSession, root: str, since: dt.datetime = FORECAST_SINCE) -> DataFrame:
+    """The forecast delay of every arrival from 13 May 2024 on, learned from those before."""
+    return forecast.forecast_delays(tables.arrivals(spark, root), since)

@@ -25,14 +25,14 @@ from headway.sources.feed import ARRIVAL_COLUMNS, read_arrivals
 PARTITION_COLUMN = "scheduled_date"
 
 
-def with_partition_column(arrivals: DataFrame) -> DataFrame:
-    """The ten arrival columns plus ``scheduled_date`` (UTC date of scheduled_time)."""
-    return arrivals.select(*ARRIVAL_COLUMNS, F.to_date("scheduled_time").alias(PARTITION_COLUMN))
+def with_partition_column(arrivals: DataFrame, *more: str) -> DataFrame:
+    """The ten arrival columns, those named in ``more``, and ``scheduled_date`` (UTC date of scheduled_time)."""
+    return arrivals.select(*ARRIVAL_COLUMNS, *more, F.to_date("scheduled_time").alias(PARTITION_COLUMN))
 
 
-def write_partitioned(arrivals: DataFrame, path: str, mode: str = "overwrite", compression: str = "zstd") -> None:
-    """Store arrivals under ``path`` partitioned by day; ``mode`` is overwrite or append."""
-    rows = with_partition_column(arrivals).repartitionByRange(F.col(PARTITION_COLUMN), F.col("scheduled_time"))
+def write_partitioned(arrivals: DataFrame, path: str, mode: str = "overwrite", compression: str = "zstd", more: tuple[str, ...] = ()) -> None:
+    """Store arrivals (with the columns in ``more``) under ``path`` partitioned by day; ``mode`` is overwrite or append."""
+    rows = with_partition_column(arrivals, *more).repartitionByRange(F.col(PARTITION_COLUMN), F.col("scheduled_time"))
     rows.write.mode(mode).option("compression", compression).partitionBy(PARTITION_COLUMN).parquet(path)
 
 

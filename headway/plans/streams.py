@@ -1,17 +1,23 @@
-"""Streaming rollup jobs: read the arrivals table of a data root as a file
-stream and keep the hourly route, stop or system rollup current."""
+"""Streaming jobs: read the arrivals table of a data root as a file stream and keep the
+hourly route, stop or system rollup current, or read the buses' reports and keep expected arrivals."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.plans.ingest import SERVICE_DATE, resolved_calls
 from headway.plans.workspace import run_folder
 from headway.session import prepare_session
 from headway.sources.feed import table_path
+from headway.sources.observed import parse_reports
+from headway.streaming.expected import read_board, start_expected_arrivals
 from headway.streaming.hourly import read_stream_sink, start_hourly_stream
 
+BOARD_TIME = dt.datetime(2024, 3, 12, 18)
+
 
 def arrival_stream(spark: SparkSession, folder: str, name: str = "bus_arrivals", files_per_batch: int | None = None) -> DataFrame:
     """The arrivals table in ``folder`` as a file stream (one file per batch when
@@ -51,3 +57,14 @@ def stream_stop_hourly(spark: SparkSession, root: str) -> DataFrame:
 def stream_system_hourly(spark: SparkSession, root: str) -> DataFrame:
     """The hourly system rollup kept by a stream over the arrivals."""
     return run_hourly_stream(spark, root, None)
+
+
+def stream_expected_arrivals(spark: SparkSession, root: str, now: dt.datetime = BOARD_TIME, folder: str | None = None) -> DataFrame:
+    """When buses under way at ``now`` should reach the stops ahead of them, kept by a stream over their reports."""
+    folder = folder or run_folder(spark, "expected")
+    # Stored once, as every batch looks calls up.
+    resolved_calls(spark, root).write.parquet(f"{folder}/calls")
+    calls = spark.read.parquet(f"{folder}/calls")
+    reports = parse_reports(arrival_stream(spark, root, "feed_observed_times"), SERVICE_DATE)
+    start_expected_arrivals(reports, calls, now, f"{folder}/board", f"{folder}/checkpoint").awaitTermination()
+    return read_board(spark, f"{folder}/board", now)

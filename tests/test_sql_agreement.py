@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import pytest
 
+from headway.operators import reported_sql as psql
 from headway.operators import reports_sql as rsql
 from headway.operators import service_sql as ssvc
 from headway.plans import ingest, reports, rollups, storage, streams
@@ -79,6 +80,9 @@ CASES = [
     (reports.passenger_excess_wait, ssvc.PASSENGER_EXCESS_WAIT_SQL),
     (reports.service_day_coverage, ssvc.SERVICE_DAY_COVERAGE_SQL),
     (rollups.route_weekly_trend, ssvc.ROUTE_WEEKLY_TREND_SQL),
+    (ingest.fill_unreported_calls, psql.FILL_UNREPORTED_CALLS_SQL),
+    (reports.missed_connections, psql.MISSED_CONNECTIONS_SQL),
+    (streams.stream_expected_arrivals, psql.STREAM_EXPECTED_ARRIVALS_SQL),
 ]
 
 # Reports whose row order is part of the result.
