@@ -1,7 +1,8 @@
 """Language identification by a recurrent network that labels every byte.
 
-The network learns from stretches of a bounded sample: about ``DOCS_PER_LANGUAGE``
-labelled documents of each language, picked by a hash of their ids.  It then
+The network learns from a bounded sample: about ``DOCS_PER_LANGUAGE`` labelled documents of
+each language, picked by a hash of their ids.  It learns in ``STEPS`` steps of ``BATCH`` stretches;
+each document gives an equal share of these, drawn from anywhere in its text.  It then
 reads every byte of every text, in stretches of fixed length, and a document's
 language is the one with the highest mean probability over its bytes.
 
@@ -12,6 +13,7 @@ when no document has a label.  Rows with equal ids are judged each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,9 @@ from pyspark.sql import functions as F
 from headway.llm.recurrent import ByteTagger
 
 DOCS_PER_LANGUAGE = 400
-STRETCHES_PER_DOC = 4
 LEARNED_LENGTH = 64
 STEPS = 300
+BATCH = 256
 LENGTH = 128
 SEQUENCES = 1024
 DOCS_AT_ONCE = 1000
@@ -45,6 +47,7 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGU
         return [], None
     languages = sorted(counts)
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, docs_per_language / n))])
+    draws = -(-STEPS * BATCH // (docs_per_language * len(languages)))
     place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,9 +55,9 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGU
             found: list[tuple[str, bytes]] = []
             for text, lang in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 rows = stretches(text, LEARNED_LENGTH)
-                # Evenly spread over the whole text.
-                for i in np.unique(np.linspace(0, len(rows) - 1, STRETCHES_PER_DOC).astype(int)) if len(rows) else []:
-                    found.append((lang, rows[i].tobytes()))
+                # The same text gives the same draws in every run.
+                picked = np.random.default_rng(crc32(text.encode())).integers(0, len(rows), draws) if len(rows) else []
+                found += [(lang, rows[i].tobytes()) for i in picked]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang for lang, _ in found], pa.string()), pa.array([raw for _, raw in found], pa.binary())], ["lang", "raw"]
             )
@@ -70,7 +73,7 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGU
     each = max(np.bincount(label))
     pick = np.concatenate([np.resize(np.flatnonzero(label == k), each) for k in np.unique(label)])
     network = ByteTagger(len(languages))
-    network.train(np.ascontiguousarray(text[:, pick]), label[pick], STEPS)
+    network.train(np.ascontiguousarray(text[:, pick]), label[pick], STEPS, BATCH)
     return languages, network
 
 

@@ -10,6 +10,7 @@ characters.  Words are handled in arrays, all of one length at a time.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import sentencepiece
@@ -17,7 +18,7 @@ import sentencepiece
 BEGIN = "▁"
 # Characters without a piece are spelt in bytes; this much probability is kept for them.
 BYTES_SHARE = 1e-4
-# Words are cut after so many characters, whatever the pieces.
+# Characters of a word that are handled at once.
 STRETCH = 4096
 _BASE = 0x9E3779B97F4A7C15
 
@@ -26,7 +27,7 @@ def load_pieces(path: str) -> tuple[list[str], np.ndarray]:
     """The usable pieces of a vocabulary file and a first probability for each, from the order of their scores."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))]
-    kept = [(model.get_score(i), p) for i in ids if (p := model.id_to_piece(i)) == p.lower() and BEGIN not in p[1:]]
+    kept = [(model.get_score(i), p) for i in ids if (p := model.id_to_piece(i)).encode() == p.encode().lower() and BEGIN not in p[1:]]
     kept.sort(key=lambda x: (-x[0], x[1]))
     weight = 1 / np.arange(50, 50 + len(kept))
     return [p for _, p in kept], weight / weight.sum()
@@ -35,8 +36,10 @@ def load_pieces(path: str) -> tuple[list[str], np.ndarray]:
 class Lattice:
     """Scores words under piece probabilities (which add up to less than 1)."""
 
-    def __init__(self, pieces: list[str], probability: np.ndarray) -> None:
+    def __init__(self, pieces: list[str], probability: np.ndarray, stretch: int = STRETCH) -> None:
         self.longest = max(map(len, pieces))
+        # A stretch reaches back by one piece at most.
+        self.stretch = max(stretch, self.longest)
         self.powers = np.array([pow(_BASE, k, 1 << 64) for k in range(self.longest + 1)], np.uint64)
         keys = np.zeros(len(pieces), np.uint64)
         for i, piece in enumerate(pieces):
@@ -65,18 +68,30 @@ class Lattice:
         return piece, log_p
 
     @staticmethod
-    def _forward(log_p: np.ndarray) -> np.ndarray:
-        """Log of the summed probability of all cuts up to each position."""
+    def _forward(log_p: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Log of the summed probability of all cuts up to each position; ``known`` holds it for the first ones."""
         n, ends, longest = log_p.shape
         alpha = np.full((n, ends), -np.inf)
-        alpha[:, 0] = 0
-        for j in range(1, ends):
+        alpha[:, : known.shape[1]] = known
+        for j in range(known.shape[1], ends):
             k = min(j, longest)
             terms = alpha[:, j - k : j][:, ::-1] + log_p[:, j, :k]
             most = terms.max(axis=1)
             alpha[:, j] = most + np.log(np.exp(terms - most[:, None]).sum(axis=1))
         return alpha
 
+    def _stretches(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Codes, known first sums and all sums of one stretch of the words after the other, as long words would take much memory.
+
+        A stretch begins one longest piece before the end of the last one, so that no cut is lost between them.
+        """
+        known = np.zeros((len(codes), 1))
+        for at in range(0, codes.shape[1], self.stretch):
+            part = codes[:, max(0, at - self.longest) : at + self.stretch]
+            alpha = self._forward(self._arcs(part)[1], known)
+            yield part, known, alpha
+            known = alpha[:, -self.longest - 1 :]
+
     @staticmethod
     def _by_length(words: list[str]):
         groups: dict[int, list[int]] = defaultdict(list)
@@ -93,30 +108,34 @@ class Lattice:
         """Natural log of each word's probability, summed over all cuts."""
         out = np.zeros(len(words))
         for rows, codes in self._by_length(words):
-            for at in range(0, codes.shape[1], STRETCH):
-                out[rows] += self._forward(self._arcs(codes[:, at : at + STRETCH])[1])[:, -1]
+            for _, _, alpha in self._stretches(codes):
+                out[rows] = alpha[:, -1]
         return out
 
     def expected(self, words: list[str], counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used in ``words`` that occur ``counts`` times."""
         used = np.zeros(len(self.log_p))
-        for rows, whole in self._by_length(words):
-            for at in range(0, whole.shape[1], STRETCH):
-                codes = whole[:, at : at + STRETCH]
-                piece, log_p = self._arcs(codes)
-                alpha = self._forward(log_p)
+        for rows, codes in self._by_length(words):
+            parts = []
+            for part, known, alpha in self._stretches(codes):
+                parts.append((part, known))
+            weight, after = np.log(counts[rows]) - alpha[:, -1], np.zeros((len(rows), 1))
+            for part, known in reversed(parts):
+                piece, log_p = self._arcs(part)
+                if len(parts) > 1:
+                    alpha = self._forward(log_p, known)
                 n, ends, longest = log_p.shape
                 beta = np.full((n, ends), -np.inf)
-                beta[:, -1] = 0
-                weight = np.log(counts[rows]) - alpha[:, -1]
+                beta[:, ends - after.shape[1] :] = after
                 # Position by position from the end: shares of the arcs that end there, then what lies before them.
-                for j in range(ends - 1, 0, -1):
+                for j in range(ends - 1, known.shape[1] - 1, -1):
                     k = min(j, longest)
                     through = beta[:, j, None] + log_p[:, j, :k]
                     before = alpha[:, j - k : j][:, ::-1]
                     share = np.exp(before + through + weight[:, None])
                     hit = piece[:, j, :k]
-                    known = hit >= 0
-                    used += np.bincount(hit[known], share[known], len(used))
+                    found = hit >= 0
+                    used += np.bincount(hit[found], share[found], len(used))
                     beta[:, j - k : j] = np.logaddexp(beta[:, j - k : j], through[:, ::-1])
+                after = beta[:, : known.shape[1]]
         return used

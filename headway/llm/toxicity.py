@@ -30,7 +30,6 @@ from headway.llm.words import LETTERS, distinct, word_hashes
 SAMPLE = 20_000
 LEAST_DOCS = 5
 LEAST_Z = 4.0
-MAX_WORDS = 5_000
 STEPS = 400
 RIDGE = 1e-5
 
@@ -57,7 +56,7 @@ class Grader:
 
 
 def telling_words(texts: list[np.ndarray], harmful: np.ndarray) -> np.ndarray:
-    """Hashes of the words whose document share differs most between harmful and other texts."""
+    """Hashes (sorted) of the words whose document share differs between harmful and other texts by more than chance."""
     words, at = np.unique(np.concatenate(texts), return_inverse=True)
     owner = np.repeat(harmful, [len(t) for t in texts])
     bad, good = np.bincount(at, owner, len(words)), np.bincount(at, ~owner, len(words))
@@ -65,7 +64,7 @@ def telling_words(texts: list[np.ndarray], harmful: np.ndarray) -> np.ndarray:
     share = (bad + good) / (n_bad + n_good)
     z = np.abs(bad / n_bad - good / n_good) / np.sqrt(share * (1 - share) * (1 / n_bad + 1 / n_good) + 1e-12)
     kept = np.flatnonzero((bad + good >= LEAST_DOCS) & (z >= LEAST_Z))
-    return np.sort(words[kept[np.argsort(-z[kept], kind="stable")[:MAX_WORDS]]])
+    return words[kept]
 
 
 def fit(texts: list[np.ndarray], grades: np.ndarray) -> Grader:

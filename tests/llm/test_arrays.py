@@ -49,6 +49,25 @@ def test_lattice_sums_over_all_cuts():
     assert math.isclose(sum(used[i] * len(p) for i, p in enumerate(chance)), 2 * len(BEGIN + "abba"))
 
 
+def test_long_words_lose_no_cut_between_stretches():
+    chance = {BEGIN: 0.2, BEGIN + "a": 0.1, "a": 0.2, "ab": 0.1, "abba": 0.1, "b": 0.2, "ba": 0.1}
+    pieces, values = list(chance), np.array(list(chance.values()))
+    word = "".join(np.random.default_rng(1).choice(["a", "b"], 10_000))
+    sums = [1.0]
+    # Scaled at every step, as the sum itself is too small for a float.
+    scale = 0.0
+    for end in range(1, len(word) + 2):
+        total = sum(p * sums[-len(k)] for k, p in chance.items() if len(k) <= len(sums) and (BEGIN + word)[:end].endswith(k))
+        scale += math.log(total)
+        sums = [s / total for s in sums[-4:]] + [1.0]
+    assert math.isclose(Lattice(pieces, values).scores([word])[0], scale, rel_tol=1e-12)
+    short, long = (Lattice(pieces, values, n) for n in (5, 100_000))
+    words = [word[:n] for n in (1, 4, 5, 9, 10, 11, 200)] + ["é" + word[:20]]
+    counts = np.arange(1.0, len(words) + 1)
+    assert np.allclose(short.scores(words), long.scores(words), rtol=1e-12)
+    assert np.allclose(short.expected(words, counts), long.expected(words, counts))
+
+
 def test_tiles_cover_reordered_passages():
     item, text = words.word_hashes(["a b c d e f g h i j k l", "x f g h i j k l q a b c d e f z"])
     assert tiling.tiles(item, text) == [(5, 1, 7), (0, 9, 5)]
