@@ -80,16 +80,17 @@ class Lattice:
             alpha[:, j] = most + np.log(np.exp(terms - most[:, None]).sum(axis=1))
         return alpha
 
-    def _stretches(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Codes, known first sums and all sums of one stretch of the words after the other, as long words would take much memory.
+    def _stretches(self, codes: np.ndarray) -> Iterator[tuple]:
+        """Codes, known first sums, arcs and all sums of one stretch of the words after the other, as long words would take much memory.
 
         A stretch begins one longest piece before the end of the last one, so that no cut is lost between them.
         """
         known = np.zeros((len(codes), 1))
         for at in range(0, codes.shape[1], self.stretch):
             part = codes[:, max(0, at - self.longest) : at + self.stretch]
-            alpha = self._forward(self._arcs(part)[1], known)
-            yield part, known, alpha
+            arcs = self._arcs(part)
+            alpha = self._forward(arcs[1], known)
+            yield part, known, arcs, alpha
             known = alpha[:, -self.longest - 1 :]
 
     @staticmethod
@@ -108,7 +109,7 @@ class Lattice:
         """Natural log of each word's probability, summed over all cuts."""
         out = np.zeros(len(words))
         for rows, codes in self._by_length(words):
-            for _, _, alpha in self._stretches(codes):
+            for *_, alpha in self._stretches(codes):
                 out[rows] = alpha[:, -1]
         return out
 
@@ -117,13 +118,14 @@ class Lattice:
         used = np.zeros(len(self.log_p))
         for rows, codes in self._by_length(words):
             parts = []
-            for part, known, alpha in self._stretches(codes):
+            for part, known, arcs, alpha in self._stretches(codes):
                 parts.append((part, known))
             weight, after = np.log(counts[rows]) - alpha[:, -1], np.zeros((len(rows), 1))
             for part, known in reversed(parts):
-                piece, log_p = self._arcs(part)
-                if len(parts) > 1:
-                    alpha = self._forward(log_p, known)
+                if not arcs:
+                    arcs = self._arcs(part)
+                    alpha = self._forward(arcs[1], known)
+                piece, log_p = arcs
                 n, ends, longest = log_p.shape
                 beta = np.full((n, ends), -np.inf)
                 beta[:, ends - after.shape[1] :] = after
@@ -137,5 +139,5 @@ class Lattice:
                     found = hit >= 0
                     used += np.bincount(hit[found], share[found], len(used))
                     beta[:, j - k : j] = np.logaddexp(beta[:, j - k : j], through[:, ::-1])
-                after = beta[:, : known.shape[1]]
+                after, arcs = beta[:, : known.shape[1]], None
         return used
