@@ -87,6 +87,16 @@ def test_similar_documents_match_all_pairs(spark, monkeypatch, leaf):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_phrases_shared_by_chance_join_no_groups(spark):
+    pairs = [(100 * (i // 2) + run, i) for i in range(12) for run in range(12)]
+    by_chance = [(5000 + i, i + j) for i in range(1, 11, 2) for j in (0, 1)]
+    crowd = [(9000 + run, i) for i in range(20, 30) for run in range(32)]
+    shared = spark.createDataFrame([(*row, True) for row in pairs + by_chance + crowd], "run long, same long, first boolean")
+    classes = spark.createDataFrame([(i, i, 100) for i in (*range(12), *range(20, 30))], "same long, id long, n long")
+    found = {r.id: r.group for r in shingles._groups(shared, classes).collect()}
+    assert found == {i: i // 2 * 2 for i in range(12)} | dict.fromkeys(range(20, 30), 20)
+
+
 def test_one_row_stays_of_near_copies_that_repeat_an_id(spark):
     rows = [(7, "a b c d e f", "s")] * 3 + [(7, "other words", "s"), (5, "other words", "s"), (8, None, "s"), (8, None, "s"), (9, None, "s")]
     kept = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()
