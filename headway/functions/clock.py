@@ -15,20 +15,19 @@ from headway.functions.text import WHITESPACE_CLASS, sql_literal, strip_sql
 
 # One part of a clock time: optional surrounding white space, optional sign, digits.
 _PART = rf"^{WHITESPACE_CLASS}*[+-]?[0-9]+{WHITESPACE_CLASS}*$"
-
-
-def _part_sql(col: str, i: int) -> str:
-    p = f"get(split({strip_sql(col)}, ':'), {i})"
-    return f"CASE WHEN rlike({p}, {sql_literal(_PART)}) THEN try_cast({strip_sql(p)} AS INT) END"
+PLAIN = r"^[0-9]{1,3}:[0-9]{2}:[0-9]{2}\z"
 
 
 def clock_offset_sql(col: str) -> str:
     """SQL text: seconds after the start of the service day, or NULL when the
     text does not parse (fewer than three ``:``-separated parts or a
     non-integer among the first three; further parts are ignored)."""
-    h, m, s = (_part_sql(col, i) for i in (0, 1, 2))
-    total = f"(CAST({h} AS BIGINT) * 3600 + CAST({m} AS BIGINT) * 60 + CAST({s} AS BIGINT))"
-    return f"CASE WHEN size(split({strip_sql(col)}, ':')) >= 3 THEN {total} END"
+    # Nearly all times are plain digits, which need no trimming of parts.
+    digits = f"rlike({col}, {sql_literal(PLAIN)})"
+    plain = f"CAST(substr({col}, 1, length({col}) - 6) AS BIGINT) * 3600 + CAST(substr({col}, -5, 2) AS BIGINT) * 60 + CAST(substr({col}, -2) AS BIGINT)"
+    part = f"CASE WHEN rlike(p, {sql_literal(_PART)}) THEN try_cast({strip_sql('p')} AS INT) END"
+    parts = f"split({strip_sql(col)}, ':')"
+    return f"CASE WHEN {digits} THEN {plain} WHEN size({parts}) >= 3 THEN aggregate(slice({parts}, 1, 3), 0L, (total, p) -> total * 60 + {part}) END"
 
 
 def service_day_start(service_date: dt.date | str) -> int:

@@ -4,6 +4,7 @@ on small hand-built feed tables covering the dirty cases."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 from fractions import Fraction
 
@@ -138,6 +139,14 @@ def test_clock_times_and_sequences(spark):
     }
 
 
+def test_parsing_stays_in_methods_that_the_jvm_compiles(spark):
+    calls = st.normalize_stop_times(spark.createDataFrame([], TIME_FIELDS), "2024-03-12")
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", calls._jdf.queryExecution().explainString(mode))
+    # Methods of more than 8000 bytes run interpreted.
+    assert sizes and max(map(int, sizes)) < 8000
+
+
 def test_cap_counts_accepted_rows_in_file_order(spark):
     calls = spark.createDataFrame([(n,) for n in (2, 5, 9, 11, 40, 41, 42)], "line_no bigint")
     assert [r.line_no for r in st.capped_stop_times(calls, 3).orderBy("line_no").collect()] == [2, 5, 9]
