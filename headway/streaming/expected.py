@@ -1,6 +1,6 @@
 """When the buses under way should reach the stops ahead of them, renewed as they report.
 
-The reports are a stream.  For every trip Spark keeps the first report of each of its calls, so neither
+The reports are a stream.  For every trip Spark keeps the reports of its calls, and the first one of each counts, so neither
 late nor repeated reports, nor how they are split into batches, change the outcome.  When a trip reports,
 its last reached call gives the delay for all calls after it, and these are written anew.
 """
@@ -8,19 +8,16 @@ its last reached call gives the delay for all calls after it, and these are writ
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from headway.sources.observed import CALL
 from headway.sources.records import path_exists
 
-# What is kept of a trip's calls: the timetable's line, time and position, and the report's line and time.
-KEPT = ("line_no", "scheduled", "stop_sequence", "report", "came")
+# What is kept of a trip's calls: the timetable's line, the report's line, the call's time and position, and the report's time.
+KEPT = ("line_no", "report", "scheduled", "stop_sequence", "came")
 COLUMNS = ("line_no", "trip_id", "route_id", "stop_id", "stop_sequence", "scheduled_time")
 BOARD = "line_no bigint, trip_id string, route_id string, stop_id string, stop_sequence int, scheduled_time timestamp, expected_time timestamp, batch bigint"
 
@@ -32,18 +29,15 @@ def last_reached(reports: DataFrame, calls: DataFrame, now: dt.datetime) -> Data
     timetable = calls.select("line_no", *CALL, F.expr("unix_seconds(scheduled_time) AS scheduled"))
     matched = usable.join(timetable, list(CALL)).select("trip_id", *[F.col(c).cast("bigint").alias(c) for c in KEPT])
 
-    def renew(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = pd.DataFrame(dict(zip(KEPT, state.get, strict=True)) if state.exists else {c: [] for c in KEPT}, dtype="int64")
-        for frame in frames:
-            held = pd.concat([held, frame[list(KEPT)]]).sort_values("report").drop_duplicates("line_no")
-        state.update(tuple(held[c].tolist() for c in KEPT))
-        reached = held[held["came"] <= moment].sort_values(["scheduled", "stop_sequence", "line_no"]).tail(1)
-        found = (int(reached["scheduled"].iloc[0]), int((reached["came"] - reached["scheduled"]).iloc[0])) if len(reached) else (None, None)
-        yield pd.DataFrame({"trip_id": [key[0]], "reached": pd.array([found[0]], "Int64"), "delay": pd.array([found[1]], "Int64")})
-
-    state = ", ".join(f"{c} array<bigint>" for c in KEPT)
-    by_trip = matched.groupBy("trip_id")
-    return by_trip.applyInPandasWithState(renew, "trip_id string, reached bigint, delay bigint", state, "update", GroupStateTimeout.NoTimeout)
+    # By call, first reports first: the fold looks at the first report of each call and keeps the last call reached.
+    last = "struct<scheduled: bigint, stop_sequence: bigint, line_no: bigint, came: bigint>"
+    reached = f"""aggregate(sort_array(kept), named_struct('line_no', -1L, 'last', CAST(NULL AS {last})), (found, call) -> named_struct(
+        'line_no', call.line_no,
+        'last', IF(call.line_no <> found.line_no AND call.came <= {moment},
+                   greatest(found.last, named_struct('scheduled', call.scheduled, 'stop_sequence', call.stop_sequence, 'line_no', call.line_no, 'came', call.came)),
+                   found.last)), found -> found.last) AS last"""
+    trips = matched.groupBy("trip_id").agg(F.collect_list(F.struct(*KEPT)).alias("kept")).selectExpr("trip_id", reached)
+    return trips.selectExpr("trip_id", "last.scheduled AS reached", "last.came - last.scheduled AS delay")
 
 
 def start_expected_arrivals(reports: DataFrame, calls: DataFrame, now: dt.datetime, board: str, checkpoint: str) -> StreamingQuery:

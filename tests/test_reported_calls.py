@@ -11,7 +11,7 @@ from headway.operators.forecast import forecast_delays
 from headway.operators.reported import fill_unreported, missed_connections
 from headway.plans import editions
 from headway.sources.feed import ARRIVALS_SCHEMA
-from headway.streaming.expected import read_board, start_expected_arrivals
+from headway.streaming.expected import last_reached, read_board, start_expected_arrivals
 from tests.golden import arrival_row
 
 CALLS = "line_no long, scheduled_time timestamp, trip_id string, stop_id string, route_id string, stop_sequence int, delay_seconds int"
@@ -56,6 +56,16 @@ def test_expected_times_do_not_depend_on_how_reports_come_in(spark, tmp_path, or
     assert got == {(3, at(25).replace(tzinfo=None)), (4, at(35).replace(tzinfo=None))}
 
 
+def test_first_reports_count_without_a_python_call_for_each_trip(spark):
+    known = spark.createDataFrame([(n, "t", f"s{n}", n, at(10 * n)) for n in (1, 2, 3)], "line_no long, trip_id string, stop_id string, stop_sequence int, scheduled_time timestamp")
+    came = [(9, 1, at(11)), (7, 2, at(25)), (8, 2, at(21)), (5, 3, at(50)), (6, 3, at(30))]
+    reports = [(line, "t", f"s{n}", n, time, None) for line, n, time in came]
+    reports = spark.createDataFrame(reports, "line_no long, trip_id string, stop_id string, stop_sequence int, reported_time timestamp, reason string")
+    found = last_reached(reports, known, at(40))
+    assert [(r.reached, r.delay) for r in found.collect()] == [(int(at(20).timestamp()), 300)]
+    assert "InPandas" not in found._jdf.queryExecution().toString()
+
+
 def test_forecasts_follow_the_trip_and_never_look_ahead(spark):
     def row(i, day, minute, delay, trip):
         return arrival_row(i, at(minute, day).replace(tzinfo=None), delay, trip, "s", "r", 1)
