@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -43,6 +44,22 @@ def test_connections_lead_to_the_next_bus_of_each_other_route(spark):
     assert got == {("A", "B", 1, 1), ("A", "C", 1, 0), ("B", "A", 1, 0), ("B", "C", 2, 1), ("C", "B", 1, 0)}
 
 
+def test_connections_are_counted_at_their_stop_without_sending_pairs_of_calls_around(spark):
+    draw = random.Random(5)
+    # From 23:20 to 00:40, so that many connections lead into the next day.
+    rows = [(920 + draw.randrange(80), f"t{i}", draw.choice("sz"), draw.choice("ABCD"), draw.choice([None, 0, 120, 600, 900])) for i in range(300)]
+    wanted = {}
+    for minute, _, stop, route, delay in rows:
+        for other in set("ABCD") - {route}:
+            due = [(m, i, d) for i, (m, _, s, r, d) in enumerate(rows) if (s, r) == (stop, other) and minute <= m <= minute + 15]
+            if due and delay is not None and min(due)[2] is not None:
+                made, missed = wanted.get((stop, route, other), (0, 0))
+                wanted[stop, route, other] = made + 1, missed + (minute * 60 + delay > min(due)[0] * 60 + min(due)[2])
+    found = missed_connections(calls(spark, rows))
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in found.collect()} == wanted
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2, 3, 4), (4, 3, 2, 1, 0), (2, 4, 0, 3, 1)])
 def test_expected_times_do_not_depend_on_how_reports_come_in(spark, tmp_path, order):
     timetable = calls(spark, [(m, trip, f"s{m}", "r", None) for trip in ("t", "u") for m in (0, 10, 20, 30)]).drop("delay_seconds")
