@@ -116,9 +116,7 @@ def build_arrivals(
     out = with_delay.select(
         arrival_ids(F.col("line_no"), service_date).alias("arrival_id"),
         "scheduled_time",
-        (F.col("scheduled_time") + F.make_dt_interval(secs=F.col("delay_seconds").cast("decimal(18,6)"))).alias(
-            "actual_time"
-        ),
+        F.expr("timestamp_micros(unix_micros(scheduled_time) + delay_seconds * 1000000L) AS actual_time"),
         "delay_seconds",
         "trip_id",
         "stop_id",
@@ -194,8 +192,10 @@ def load_measured_arrivals(spark: SparkSession, feed_root: str, out: str, servic
     reports = observed.parse_reports(read_feed_table(spark, feed_root, "observed_times"), service_date)
     measured = observed.with_reported_delay(calls, reports)
     write_partitioned(build_arrivals(measured, service_date, delay=F.col("delay_seconds")), f"{out}/arrivals")
-    observed.held_back(reports, calls).write.mode("overwrite").parquet(f"{out}/unused_reports")
-    return spark.read.schema(ARRIVALS_SCHEMA).parquet(f"{out}/arrivals").select(*ARRIVAL_COLUMNS)
+    stored = spark.read.schema(ARRIVALS_SCHEMA).parquet(f"{out}/arrivals").select(*ARRIVAL_COLUMNS)
+    # Every call is stored by now, so the timetable isn't parsed again.
+    observed.held_back(reports, stored).write.mode("overwrite").parquet(f"{out}/unused_reports")
+    return stored
 
 
 def load_observed_arrivals(spark: SparkSession, root: str) -> DataFrame:

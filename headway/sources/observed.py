@@ -48,6 +48,6 @@ def with_reported_delay(calls: DataFrame, reports: DataFrame) -> DataFrame:
 
 def held_back(reports: DataFrame, calls: DataFrame) -> DataFrame:
     """``line_no, reason`` of the report lines that can't be used or that fit none of the ``calls``."""
-    known = calls.select(*CALL).distinct()
-    strays = reports.where("reason IS NULL").join(known, list(CALL), "left_anti").select("line_no", F.lit(NO_CALL).alias("reason"))
-    return reports.where("reason IS NOT NULL").select("line_no", "reason").unionByName(strays)
+    known = calls.select(*CALL).distinct().withColumn("known", F.lit(True))
+    reason = F.coalesce("reason", F.when(F.col("known").isNull(), NO_CALL))
+    return reports.join(known, list(CALL), "left").select("line_no", reason.alias("reason")).where("reason IS NOT NULL")

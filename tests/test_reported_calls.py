@@ -12,6 +12,7 @@ from headway.operators.forecast import forecast_delays
 from headway.operators.reported import fill_unreported, missed_connections
 from headway.plans import editions
 from headway.sources.feed import ARRIVALS_SCHEMA
+from headway.sources.observed import held_back
 from headway.streaming.expected import last_reached, read_board, start_expected_arrivals
 from tests.golden import arrival_row
 
@@ -73,6 +74,14 @@ def test_expected_times_do_not_depend_on_how_reports_come_in(spark, tmp_path, or
     assert got == {(3, at(25).replace(tzinfo=None)), (4, at(35).replace(tzinfo=None))}
 
 
+def test_unused_reports_are_found_in_one_pass_over_them(spark):
+    lines = [(1, "t", "s", 1, at(0), None), (2, "t", "s", 2, at(0), None), (3, None, "s", 1, at(0), "missing field"), (4, "t", "s", 1, None, "bad observed time")]
+    known = calls(spark, [(0, "t", "s", "r", None)])
+    found = held_back(spark.createDataFrame(lines, REPORTS), known)
+    assert {tuple(r) for r in found.collect()} == {(2, "no such call"), (3, "missing field"), (4, "bad observed time")}
+    assert "Union" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_first_reports_count_without_a_python_call_for_each_trip(spark):
     known = spark.createDataFrame([(n, "t", f"s{n}", n, at(10 * n)) for n in (1, 2, 3)], "line_no long, trip_id string, stop_id string, stop_sequence int, scheduled_time timestamp")
     came = [(9, 1, at(11)), (7, 2, at(25)), (8, 2, at(21)), (5, 3, at(50)), (6, 3, at(30))]
