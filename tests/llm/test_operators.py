@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from headway.llm import chat, language_id, mixing, secret_scan, shingles, tiling, urls, vectors
 from headway.llm.components import components
+from headway.llm.scratch import written
 
 DOCS = "doc_id long, text string, source string"
 
@@ -157,3 +159,15 @@ def test_hosts_with_far_more_junk_than_the_crawl_are_blocked(spark):
 def test_language_of_texts_without_letters_or_labels(spark):
     docs = spark.createDataFrame([(1, "12 !"), (2, None), (3, "words")], "doc_id long, text string")
     assert {r.lang_pred for r in language_id.identify(docs, [], None).collect()} == {"und"}
+
+
+def test_stored_tables_go_through_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)]), pa.array([batch.nbytes])], ["n", "size"])
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    found = written(texts.mapInArrow(sizes, "n long, size long"), "sizes").agg(F.sum("n"), F.max("size")).first()
+    assert found[0] == 3000 and found[1] < 6 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
