@@ -99,6 +99,24 @@ def test_phrases_shared_by_chance_join_no_groups(spark):
     assert found == {i: i // 2 * 2 for i in range(12)} | dict.fromkeys(range(20, 30), 20)
 
 
+def test_sets_of_a_large_group_are_sent_to_few_leaves(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "LEAF", 1)
+    linked, sent = shingles._linked, []
+
+    def counted(sets, *by):
+        if "high" in by:
+            sent.append(sets.count())
+        return linked(sets, *by)
+
+    monkeypatch.setattr(shingles, "_linked", counted)
+    # Each set shares 18 of 20 runs with the next one, and fewer with those after that.
+    rows = [(0, i, np.arange(2 * i + 1, 2 * i + 21, dtype=np.uint64).tobytes()) for i in range(40)]
+    sets = written(spark.createDataFrame(rows, "group long, id long, runs binary"), "sets")
+    links = shingles.link_groups(sets, lambda found: found.select("id", F.lit(0).cast("long").alias("group")))
+    assert {r.component for r in components(links).collect()} == {0}
+    assert sent == [40 * shingles.ACROSS]
+
+
 def test_one_row_stays_of_near_copies_that_repeat_an_id(spark):
     rows = [(7, "a b c d e f", "s")] * 3 + [(7, "other words", "s"), (5, "other words", "s"), (8, None, "s"), (8, None, "s"), (9, None, "s")]
     kept = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()
